@@ -2,7 +2,7 @@
 WITH o AS (
   SELECT * FROM flat_events WHERE occured_at >= TIMESTAMP '2024-01-10 12:00:00' AND rtrim(lower(event_type), ' ') = 'order_made'
 ), p AS (
-  SELECT wh_event_id, arg_min(subject_friendly_name, subject_id) AS project_name, min(subject_id) AS project_subject_id
+  SELECT wh_event_id, arg_min_null(subject_friendly_name, subject_id) AS project_name, min(subject_id) AS project_subject_id
   FROM o WHERE rtrim(lower(role_type), ' ') = 'project' GROUP BY wh_event_id
 ), lt AS (
   SELECT event_id, min(value) AS library_type FROM event_metadata
