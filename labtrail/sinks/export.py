@@ -40,7 +40,8 @@ def export_csv(store: SnapshotStore, name: str, df: DataFrame, single_file: bool
     if single_file:
         text = text.coalesce(1)
     options = {"header": "true", "nullValue": "", "emptyValue": '""', "quoteAll": "false",
-               "escape": '"', "lineSep": "\n"}
+               "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
     version, path = store.write_version(name, text, fmt="csv", options=options)
     store.publish(name, version, path, None, fmt="csv")
     return path
@@ -56,5 +57,6 @@ def read_export(store: SnapshotStore, name: str, columns: list[str]) -> DataFram
         store.spark.read.schema(schema)
         .option("header", "true").option("multiLine", "true").option("escape", '"')
         .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(entry["path"])
     )
