@@ -100,9 +100,11 @@ def link_to_samples(rows: DataFrame, samples: DataFrame, uuid_col: str = "subjec
 def active_studies(flat: DataFrame, studies: DataFrame, as_of: datetime,
                    years: int = C.LOOKBACK_YEARS) -> DataFrame:
     """Studies named by a study-role subject on an in-window manifest upload (matched by UUID)."""
+    # Distinct first: one study's subject can sit on a large share of all rows,
+    # and map-side deduplication collapses it before the shuffle.
     uuids = stage_rows(flat, as_of, C.ROLE_STUDY, [C.MANIFEST_UPDATED], years).select(
         F.col("subject_uuid_bin").alias("_uuid")
-    )
+    ).distinct()
     keyed = studies.withColumn("_uuid", uuid_text_to_bin("uuid_study_lims"))
     return keyed.join(uuids, "_uuid", "left_semi").drop("_uuid")
 
