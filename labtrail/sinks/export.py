@@ -53,10 +53,14 @@ def read_export(store: SnapshotStore, name: str, columns: list[str]) -> DataFram
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     if entry is None:
         return store.spark.createDataFrame([], schema)
-    return (
+    # A quoted empty field is read as a marker first: the reader would otherwise
+    # turn it into NULL, like the unquoted empty field that stands for NULL.
+    marker = "\u0001"
+    raw = (
         store.spark.read.schema(schema)
         .option("header", "true").option("multiLine", "true").option("escape", '"')
-        .option("nullValue", "").option("emptyValue", "")
+        .option("nullValue", "").option("emptyValue", marker)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(entry["path"])
     )
+    return raw.select(*[F.when(F.col(c) == marker, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])

@@ -85,7 +85,7 @@ def test_the_two_views_bill_study_x_differently(spark, billing_dir):
 def test_lane_shares_fall_short_of_one_by_rounding_only(spark, billing_dir):
     (row,) = billing.lane_share_totals(spark, billing_dir).collect()
     assert row.lane_rows == 3
-    assert 0 <= row.shortfall < row.lane_rows * 5e-11
+    assert 0 < row.shortfall < row.lane_rows * 5e-11
 
 
 def test_control_rows_are_counted_not_billed(spark, billing_dir):
