@@ -33,6 +33,10 @@ class Sources:
             return self.spark.table(loc[len("table:"):])
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(loc)
 
+    def with_location(self, name: str, location: str) -> "Sources":
+        """The same sources with table ``name`` read from ``location`` instead."""
+        return Sources(self.spark, self.root, {**self.locations, name: location})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
