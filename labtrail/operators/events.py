@@ -20,6 +20,35 @@ from labtrail.functions.times import cutoff, day_bound, ntz
 from labtrail.functions.uuids import uuid_text_to_bin
 
 
+def flatten_events(events: DataFrame, event_types: DataFrame, roles: DataFrame, role_types: DataFrame,
+                   subjects: DataFrame) -> DataFrame:
+    """The flat event log (one row per event, role and subject) from a normalised log.
+
+    ``events(id, event_type_id, occured_at)``, ``event_types(id, key)``,
+    ``roles(event_id, subject_id, role_type_id)``, ``role_types(id, key)`` and
+    ``subjects(id, uuid, friendly_name)``.  The two dictionaries are tiny and
+    fixed in size (a few dozen names), so they are broadcast; events, roles and
+    subjects grow with the log and are joined by shuffle.  An id missing from a
+    dictionary matches nothing, so its rows drop out.
+    """
+    et = F.broadcast(event_types.select(F.col("id").alias("event_type_id"), F.col("key").alias("event_type")))
+    rt = F.broadcast(role_types.select(F.col("id").alias("role_type_id"), F.col("key").alias("role_type")))
+    ev = events.select(F.col("id").alias("wh_event_id"), "event_type_id", "occured_at").join(et, "event_type_id")
+    subj = subjects.select(
+        F.col("id").alias("subject_id"),
+        F.col("uuid").alias("subject_uuid_bin"),
+        F.col("friendly_name").alias("subject_friendly_name"),
+    )
+    return (
+        roles.select(F.col("event_id").alias("wh_event_id"), "subject_id", "role_type_id")
+        .join(rt, "role_type_id")
+        .join(ev, "wh_event_id")
+        .join(subj, "subject_id")
+        .select("wh_event_id", "event_type", "occured_at", "role_type", "subject_id", "subject_uuid_bin",
+                "subject_friendly_name")
+    )
+
+
 def lookback(df: DataFrame, ts: str, as_of: datetime, years: int = C.LOOKBACK_YEARS,
              by_date: bool = False) -> DataFrame:
     """Rows at or after ``as_of`` minus ``years``, with no upper bound.
@@ -186,34 +215,52 @@ def qc_results(flat: DataFrame, metadata: DataFrame, as_of: datetime,
     return pairs.join(results, "wh_event_id", "left")
 
 
-def stage_funnel(rows: DataFrame, group: list[str], subject: str, stage: str = "stage",
-                 ts: str = "occured_at", outcome: str | None = None) -> DataFrame:
+def stage_funnel(rows: DataFrame, group: list[str], subject: str, stage: str = "stage", ts: str = "occured_at",
+                 last: str | None = None, passed: str | None = None, failed: str | None = None,
+                 reduced: bool = False) -> DataFrame:
     """Per group and stage: distinct subjects, first and last time, and subjects per QC outcome.
 
     Two levels: rows are first reduced to one per (group, stage, subject),
     then counted per (group, stage).  This counts distinct subjects without a
     ``count(DISTINCT)`` expansion and keeps hot groups partial-aggregated.
-    With ``outcome`` (a column of 'passed'/'failed'/NULL) the passed and
-    failed subject counts are added; stages are counted independently.
+    ``last`` names the column holding the latest time (``ts`` by default);
+    with ``passed``/``failed`` (non-NULL when the subject's completion had that
+    result) the passed and failed subject counts are added.  Stages are
+    counted independently, so a later stage may exceed an earlier one.
+    With ``reduced`` the rows are already one per (group, stage, subject) and
+    the first level is skipped.
     """
-    aggs = [F.min(ts).alias("_first"), F.max(ts).alias("_last")]
-    if outcome:
-        aggs += [
-            F.max(F.when(F.col(outcome) == "passed", 1).otherwise(0)).alias("_passed"),
-            F.max(F.when(F.col(outcome) == "failed", 1).otherwise(0)).alias("_failed"),
-        ]
-    per_subject = rows.groupBy(*group, stage, subject).agg(*aggs)
+    if reduced:
+        cols = [F.col(ts).alias("_first"), F.col(last or ts).alias("_last")]
+        if passed:
+            cols += [F.col(passed).isNotNull().cast("int").alias("_passed"),
+                     F.col(failed).isNotNull().cast("int").alias("_failed")]
+        per_subject = rows.select(*group, stage, subject, *cols)
+    else:
+        aggs = [F.min(ts).alias("_first"), F.max(last or ts).alias("_last")]
+        if passed:
+            aggs += [F.max(F.col(passed).isNotNull().cast("int")).alias("_passed"),
+                     F.max(F.col(failed).isNotNull().cast("int")).alias("_failed")]
+        per_subject = rows.groupBy(*group, stage, subject).agg(*aggs)
     out = [
         F.count(F.lit(1)).alias("samples"),
         F.min("_first").alias("first_time"),
         F.max("_last").alias("last_time"),
     ]
-    if outcome:
+    if passed:
         out += [F.sum("_passed").cast("long").alias("passed_samples"),
                 F.sum("_failed").cast("long").alias("failed_samples")]
     return per_subject.groupBy(*group, stage).agg(*out)
 
 
+def keep_active_groups(df: DataFrame, signals: list) -> DataFrame:
+    """Keep groups (rows of an aggregate) where any of ``signals`` holds; a filter on aggregate columns."""
+    keep = None
+    for s in signals:
+        keep = s if keep is None else (keep | s)
+    return df.filter(keep)
+
+
 def stage_name(c: str = "event_type") -> F.Column:
     """Map an event type to its report stage name (NULL for non-stage types)."""
     s = folded_name(c)
@@ -225,6 +272,8 @@ def stage_name(c: str = "event_type") -> F.Column:
 
 __all__ = [
     "active_studies",
+    "flatten_events",
+    "keep_active_groups",
     "active_subjects",
     "first_event_by_name",
     "link_to_samples",
