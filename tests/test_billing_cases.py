@@ -105,6 +105,7 @@ def test_cycle_kit_can_be_limited_to_some_models(spark, billing_dir):
     assert row.sbs_cycle_kit is None
 
 
+# Made-up documents, some deliberately truncated or followed by extra content.
 RUN_CASES = [
     (1, XML, True, "300", "Yes", "10B", "300c"),
     (2, XML_TWO_REAGENTS, True, "300", "Yes", "10B", "100c"),
