@@ -127,11 +127,13 @@ def qc_fail_then_pass_samples(spark: SparkSession, source_dir: str, as_of: datet
                               years: int = LOOKBACK_YEARS) -> DataFrame:
     """Sample subjects whose sequencing QC both failed and passed in the window."""
     src = load_sources(spark, source_dir)
+    # qc_results holds one row per (event, subject, result), so counting rows
+    # counts distinct events without a distinct-aggregate expansion.
     r = ev.qc_results(src.flat_events, src.event_metadata, as_of, years)
     failed, passed = F.col("result") == "failed", F.col("result") == "passed"
     g = r.groupBy("subject_id").agg(
-        F.count_distinct(F.when(failed, F.col("wh_event_id"))).alias("failed_events"),
-        F.count_distinct(F.when(passed, F.col("wh_event_id"))).alias("passed_events"),
+        F.count(F.when(failed, 1)).alias("failed_events"),
+        F.count(F.when(passed, 1)).alias("passed_events"),
         F.min(F.when(failed, F.col("occured_at"))).alias("first_failed"),
         F.max(F.when(passed, F.col("occured_at"))).alias("last_passed"),
     )
