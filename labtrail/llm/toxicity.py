@@ -33,10 +33,14 @@ QUOTED_WEIGHT = 0.25
 
 # A misspelling never seen in labelled text is taken for the term with this
 # probability, which weighs as much as two documents.
-PRIOR, PRIOR_WEIGHT = 0.7, 2.0
+PRIOR, PRIOR_WEIGHT = 0.85, 2.0
+
+# Evidence beyond this (a term that is right in 19 of 20 documents) says no more, so
+# that documents full of terms don't set the scale for those with one.
+ENOUGH = 3.0
 
 # Characters that are matched at a time.
-SLICE = 2_000_000
+SLICE = 500_000
 
 
 @dataclass
@@ -56,7 +60,7 @@ class ToxicityModel:
         direct = {(t, e) for t, e, quoted in hits if not quoted}
         total = -sum(np.log1p(-self.weight[e, t]) for t, e in direct)
         quoted = max((self.weight[e, t] for t, e, q in hits if q and (t, e) not in direct), default=0.0)
-        total = min(total - np.log1p(-QUOTED_WEIGHT * quoted), 12.0)
+        total = min(total - np.log1p(-QUOTED_WEIGHT * quoted), ENOUGH)
         return total, total / np.log(length + 20)
 
     def score(self, found: list[list[tuple[int, int, bool]]], texts: list[str]) -> np.ndarray:
