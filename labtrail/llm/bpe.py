@@ -25,8 +25,9 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 # White space that is not a single character between two others.
 IRREGULAR = re.compile(r"\s\s|^\s|\s$|^$")
-# Parts and pieces of text whose ids are remembered, each.
-MAX_CACHED = 500_000
+# Parts and pieces of text whose ids are remembered, each.  The first ones met are
+# kept: frequent ones are among them.
+MAX_CACHED = 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -57,9 +58,7 @@ class PartEncoder:
 
     def look_up(self, key: str, part: str) -> bytes:
         found = self.encode_part(part)
-        if len(key) <= 64:
-            if len(self.known) >= MAX_CACHED:
-                self.known.clear()
+        if len(key) <= 64 and len(self.known) < MAX_CACHED:
             self.known[key] = found
         return found
 
@@ -146,9 +145,7 @@ class BytePairCodec(PartEncoder):
             found = self.known_pieces.get(piece)
             if found is None:
                 found = np.array(self.merge(piece.encode("utf-8", "replace")), "<u4").tobytes()
-                if len(piece) <= 64:
-                    if len(self.known_pieces) >= MAX_CACHED:
-                        self.known_pieces.clear()
+                if len(piece) <= 64 and len(self.known_pieces) < MAX_CACHED:
                     self.known_pieces[piece] = found
             out.append(found)
         return b"".join(out)

@@ -35,6 +35,8 @@ BASE = 1.001
 RATE = 20
 TOP = 65_534
 
+MAX_WORDS = 200_000
+
 # A block of a cluster holds about so many documents and shingles; a task compares two blocks.
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 1_500_000
@@ -54,8 +56,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Shingler:
     """Turns texts into sorted arrays of distinct 64-bit shingle hashes.
 
-    Words are hashed once per task and shingles are mixed from their words'
-    hashes.  ``words`` caches at most a million words.
+    Shingles are mixed from their words' hashes.  The hashes of the first
+    ``MAX_WORDS`` words met are remembered; frequent words are among them.
     """
 
     def __init__(self, size: int):
@@ -68,12 +70,12 @@ class Shingler:
             return np.empty(0, np.uint64)
         hashes = list(map(self.words.get, words))
         if None in hashes:
-            if len(self.words) > 1_000_000:
-                self.words.clear()
-            for w in set(words).difference(self.words):
-                digest = hashlib.blake2b(w.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-                self.words[w] = int.from_bytes(digest, "little")
-            hashes = list(map(self.words.get, words))
+            for k, found in enumerate(hashes):
+                if found is None:
+                    digest = hashlib.blake2b(words[k].encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                    hashes[k] = int.from_bytes(digest, "little")
+                    if len(self.words) < MAX_WORDS:
+                        self.words[words[k]] = hashes[k]
         h = np.array(hashes, np.uint64)
         size = min(self.size, len(h))
         shingles = np.full(len(h) - size + 1, size, np.uint64)
