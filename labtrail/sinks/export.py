@@ -29,8 +29,8 @@ def as_text(df: DataFrame) -> DataFrame:
 def export_csv(store: SnapshotStore, name: str, df: DataFrame, single_file: bool = True) -> str:
     """Write ``df`` as comma-separated text with a header and publish it as the current export of ``name``.
 
-    A spreadsheet export is one file, so by default the rows are gathered
-    into a single writer task; pass ``single_file=False`` for one part file
+    A spreadsheet export is one file, so by default the finished rows are
+    shuffled to a single writer task (the report itself stays parallel); pass ``single_file=False`` for one part file
     per partition on large reports.  NULL is written as an empty field and
     fields holding commas, quotes or line breaks are quoted.  An earlier
     export stays in its own version folder and is replaced as the current
@@ -38,7 +38,7 @@ def export_csv(store: SnapshotStore, name: str, df: DataFrame, single_file: bool
     """
     text = as_text(df)
     if single_file:
-        text = text.coalesce(1)
+        text = text.repartition(1)
     options = {"header": "true", "nullValue": "", "emptyValue": '""', "quoteAll": "false",
                "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}

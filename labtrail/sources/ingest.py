@@ -19,9 +19,10 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_schema(spark: SparkSession, name: str, path: str) -> None:
-    """Fail when the file's columns and types are not the declared ones (nullability aside)."""
-    actual = spark.read.parquet(path).schema
+def check_schema(spark: SparkSession, name: str, location: str) -> None:
+    """Fail when the columns and types of a file or ``table:`` location are not the declared ones."""
+    catalog = location.startswith("table:")
+    actual = (spark.table(location.removeprefix("table:")) if catalog else spark.read.parquet(location)).schema
     if _shape(actual) != _shape(SOURCE_SCHEMAS[name]):
         raise SchemaMismatch(f"{name}: found {_shape(actual)}, declared {_shape(SOURCE_SCHEMAS[name])}")
 
