@@ -26,13 +26,12 @@ def flatten_events(events: DataFrame, event_types: DataFrame, roles: DataFrame,
 
     ``events(id, event_type_id, occured_at)``, ``event_types(id, key)``,
     ``roles(event_id, subject_id, role_type_id)``, ``role_types(id, key)`` and
-    ``subjects(id, uuid, friendly_name)``.  The two dictionaries are tiny and
-    fixed in size (a few dozen names), so they are broadcast; events, roles and
-    subjects grow with the log and are joined by shuffle.  An id missing from a
+    ``subjects(id, uuid, friendly_name)``.  No join is hinted: Spark broadcasts
+    the two dictionaries when their size allows it.  An id missing from a
     dictionary matches nothing, so its rows drop out.
     """
-    et = F.broadcast(event_types.select(F.col("id").alias("event_type_id"), F.col("key").alias("event_type")))
-    rt = F.broadcast(role_types.select(F.col("id").alias("role_type_id"), F.col("key").alias("role_type")))
+    et = event_types.select(F.col("id").alias("event_type_id"), F.col("key").alias("event_type"))
+    rt = role_types.select(F.col("id").alias("role_type_id"), F.col("key").alias("role_type"))
     ev = events.select(F.col("id").alias("wh_event_id"), "event_type_id", "occured_at").join(et, "event_type_id")
     subj = subjects.select(
         F.col("id").alias("subject_id"),

@@ -32,7 +32,8 @@ def subject_stage_events(spark: SparkSession, source_dir: str, as_of: datetime =
 
 def milestones_frame(flat: DataFrame, as_of: datetime, years: int = LOOKBACK_YEARS) -> DataFrame:
     rows = ev.stage_rows(flat, as_of, years=years)
-    return ev.milestones(rows, "subject_id", extra=[F.min("subject_uuid_bin").alias("subject_uuid_bin")])
+    # A subject has one UUID; as part of the key it lets the log be aggregated by hash, without sorting.
+    return ev.milestones(rows, ["subject_id", "subject_uuid_bin"])
 
 
 def sample_milestones(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
