@@ -7,6 +7,7 @@ a window around each hit tells speech about a term from abuse.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from labtrail.llm.text import text_or_empty
 MAX_LABELLED = 20_000
 MAX_TERMS = 200
 MIN_STEM, MAX_STEM = 4, 10
+WORD = re.compile(r"[^\W_]+")
+# Spellings that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 200_000
 
 # Characters around a hit in which quotation is looked for, and what tells it.
 WINDOW = 40
@@ -95,8 +99,36 @@ def find_terms(automaton: LexiconAutomaton, texts: list[str]) -> list[list[tuple
     return found
 
 
+def spellings(text: str) -> set[str]:
+    """The stems of every word of the text, and every whole word with a full stop behind it."""
+    words = {w for w in WORD.findall(text.lower()) if len(w) >= MIN_STEM}
+    return {w[:n] for w in words for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)} | {w + "." for w in words}
+
+
+def count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many documents, and how many toxic ones, have each spelling; a spelling may come in several rows."""
+    toxic: Counter[str] = Counter()
+    every: Counter[str] = Counter()
+
+    def counts() -> pd.DataFrame:
+        return pd.DataFrame({"term": list(every), "toxic": [toxic[t] for t in every], "all": list(every.values())})
+
+    for batch in batches:
+        for text, label in zip(batch["text"], batch["label"]):
+            found = spellings(text)
+            every.update(found)
+            if label:
+                toxic.update(found)
+            if len(every) >= COUNTED_AT_ONCE:
+                yield counts()
+                toxic.clear()
+                every.clear()
+    if every:
+        yield counts()
+
+
 def learn_lexicon(sample: DataFrame) -> list[Term]:
-    """Words and stems that mark toxic documents of the sample (``text``, ``label``).
+    """Words and stems that mark toxic documents of the sample (``doc_id``, ``text``, ``label``).
 
     A term needs five toxic documents and a clear majority of all documents that
     have it.  Of the spellings of one term, the longest that still covers nine
@@ -104,15 +136,10 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
     one is taken only while five toxic documents that have it hold fewer than three
     taken terms: that leaves out words that copies of a toxic text share by chance.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    word = F.col("word")
-    lengths = F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM)))
-    spelled = F.concat(F.transform(lengths, lambda n: F.substring(word, F.lit(1), n)), F.array(F.concat(word, F.lit("."))))
-    per_doc = sample.select("doc_id", "label", F.explode(words).alias("word")).where(F.length("word") >= MIN_STEM)
-    spellings = per_doc.select("doc_id", "label", F.explode(spelled).alias("term")).distinct()
     counts = (
-        spellings.groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+        sample.mapInPandas(count_spellings, "term string, toxic long, all long")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
         .where("toxic >= 5 and toxic >= 0.6 * (`all` + 2)")
         .orderBy(F.desc("toxic"), "term")
         .limit(MAX_TERMS * 20)
@@ -134,11 +161,17 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
         terms[Term(text, stem=not whole)] = toxic[text]
     if not terms:
         return []
-    # At most MAX_TERMS * 20 terms and the sample's toxic documents.
     spelling = {t.text if t.stem else t.text + ".": t for t in terms}
-    known = sample.sparkSession.createDataFrame([(t,) for t in spelling], "term string")
-    having = spellings.where("label = 1").join(F.broadcast(known), "term").groupBy("term").agg(F.collect_list("doc_id").alias("ids"))
-    documents = {spelling[r["term"]]: r["ids"] for r in having.collect()}
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": [sorted(spellings(t) & spelling.keys()) for t in batch["text"]]})
+
+    # One row for each of the sample's toxic documents.
+    documents: dict[Term, list[int]] = {t: [] for t in terms}
+    for doc_id, found in sample.where("label = 1").mapInPandas(find, "doc_id long, found array<string>").collect():
+        for text in found:
+            documents[spelling[text]].append(doc_id)
     taken: list[Term] = []
     held: Counter[int] = Counter()
     for term in sorted(terms, key=lambda t: (-terms[t], t.text)):
@@ -154,7 +187,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, target: str = "toxic", max_
     ``labels`` holds only rows that may be learned from.  Without any, the model
     scores every text the same.
     """
-    sample = labelled_sample(docs, labels, target, max_labelled).checkpoint()
+    sample = labelled_sample(docs, labels, target, max_labelled).distinct().checkpoint()
     terms = learn_lexicon(sample)
     automaton = LexiconAutomaton(terms) if terms else None
 
