@@ -36,26 +36,33 @@ def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def segment_keys(line: str) -> Column:
-    """Hashes of the line without one segment, for every segment: two lines one edit apart share one.
+def with_segment_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``keys``: hashes of the line without one segment, for every segment.
 
-    Segments are a quarter to half of the line.  A line also counts as one
-    character shorter, to meet the lines that lack a character of it.
+    Two lines one edit apart share a key.  Segments are a quarter to half of the
+    line.  A line also counts as one character shorter, to meet the lines that lack
+    a character of it.
     """
 
-    def keys(length: Column) -> Column:
-        size = F.pow(F.lit(2), F.floor(F.log2(length)) - 1).cast("int")
-        return F.transform(
-            F.sequence(F.lit(0), F.ceil(length / size).cast("int") - 1),
-            lambda s: F.xxhash64(
-                s,
-                length,
-                F.substring(line, F.lit(1), s * size),
-                F.right(F.col(line), F.greatest(length - (s + 1) * size, F.lit(0))),
-            ),
-        )
+    def segment(length: Column) -> Column:
+        return F.pow(F.lit(2), F.floor(F.log2(length)) - 1).cast("int")
+
+    def keys(length: Column, size: Column) -> Column:
+        def key(s: Column) -> Column:
+            behind = F.greatest(length - (s + 1) * size, F.lit(0))
+            line = F.col("line")
+            return F.xxhash64(s, length, line.substr(F.lit(1), s * size), line.substr(F.col("chars") - behind + 1, behind))
+
+        return F.transform(F.sequence(F.lit(0), F.ceil(length / size).cast("int") - 1), key)
 
-    return F.concat(keys(F.length(line)), keys(F.length(line) - 1))
+    # Lengths are columns of their own, so that they are not counted again for every segment.
+    chars = F.col("chars")
+    return (
+        lines.withColumn("chars", F.length("line"))
+        .withColumns({"size": segment(chars), "size_less": segment(chars - 1)})
+        .withColumn("keys", F.concat(keys(chars, F.col("size")), keys(chars - 1, F.col("size_less"))))
+        .drop("chars", "size", "size_less")
+    )
 
 
 def deletion_neighbourhood(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,7 +115,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     lines = lines_of(docs, min_chars)
     distinct = (
-        lines.select("id", "at", segment_keys("line").alias("keys"))
+        with_segment_keys(lines)
         .groupBy("id", "keys")
         .agg(F.min("at").alias("at"), F.count("*").alias("copies"))
         .checkpoint()
