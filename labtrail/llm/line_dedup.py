@@ -1,19 +1,22 @@
 """Removal of repeated lines that differ by at most one character.
 
 Every line emits its deletion neighbourhood, all texts it becomes by losing one
-character, as hashes.  Lines that share one are one edit apart.  Lines that have no
-partner are left out first, by keys that cover the line but for one segment.
+character, as hashes.  Lines that share one are one edit apart.  Keys that cover the
+line but for one segment tell beforehand which lines can have a partner, and in which
+segment the edit is, so that only characters of that segment are left out.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from labtrail.llm.text import broadcast_if_small, text_or_empty
+from labtrail.session import shared_dir
 
 # Shorter lines (headings, blank lines, list marks) repeat for good reasons and stay.
 MIN_CHARS = 20
@@ -45,7 +48,7 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
     """
 
     def segment(length: Column) -> Column:
-        return F.pow(F.lit(2), F.floor(F.log2(length)) - 1).cast("int")
+        return F.pow(F.lit(2), F.length(F.bin(length)) - 2).cast("int")
 
     def keys(length: Column, size: Column) -> Column:
         def key(s: Column) -> Column:
@@ -66,16 +69,17 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
 
 
 def deletion_neighbourhood(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keys of each line (``at``, ``line``): ``key``, ``part``.
+    """Keys of each line (``at``, ``line``, ``segments``): ``key``, ``part``.
 
     Part 0 keys name the text without one character and its position, so that lines
     which share one differ by a replaced character.  For a missing character, part 1
-    is the whole line and part 2 the line without one character.
+    is the whole line and part 2 the line without one character.  Bit k of
+    ``segments`` is set if another line may have the k-th segment key.
     """
     for batch in batches:
         ready, size = [], 0
-        for at, line in zip(batch["at"], batch["line"]):
-            keys, parts = _deletion_keys(line)
+        for at, line, segments in zip(batch["at"], batch["line"], batch["segments"]):
+            keys, parts = _deletion_keys(line, segments)
             ready.append((keys, parts, np.full(len(keys), at)))
             size += len(keys)
             if size >= KEYS_AT_ONCE:
@@ -90,7 +94,21 @@ def _frame(ready: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFra
     return pd.DataFrame({"key": key, "part": part, "at": at})
 
 
-def _deletion_keys(line: str) -> tuple[np.ndarray, np.ndarray]:
+def _places(chars: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which characters may be replaced in another line, and which may be missing there."""
+    replaced, missing = np.zeros(chars, bool), np.zeros(chars, bool)
+    first = 0
+    for places, length in ((replaced, chars), (missing, chars - 1)):
+        size = 1 << length.bit_length() - 2
+        count = -(-length // size)
+        for s in range(count):
+            if segments >> first + s & 1:
+                places[s * size : (s + 1) * size + chars - length] = True
+        first += count
+    return replaced, missing
+
+
+def _deletion_keys(line: str, segments: int) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
     n, none = len(codes), np.zeros(1, np.uint64)
     powers = np.full(n, 0x9E3779B97F4A7C15, np.uint64)
@@ -101,10 +119,14 @@ def _deletion_keys(line: str) -> tuple[np.ndarray, np.ndarray]:
     after = np.concatenate((np.cumsum((codes[1:] * powers[:-1])[::-1])[::-1], none))
     without = before[:-1] + after
     replaced = (without ^ (without >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(n, dtype=np.uint64)
+    may_replace, may_miss = _places(n, segments)
+    replaced = replaced[may_replace]
+    whole = before[-1:] if len(replaced) else none[:0]
     # Leaving out any of a run of equal characters gives the same text.
-    shorter = without[np.concatenate(([True], codes[1:] != codes[:-1]))]
-    keys = np.concatenate((replaced, before[-1:], shorter)).view(np.int64)
-    return keys, np.repeat(np.array([0, 1, 2], np.int32), [n, 1, len(shorter)])
+    same = np.concatenate(([False], (codes[1:] == codes[:-1]) & may_miss[:-1]))
+    shorter = without[may_miss & ~same]
+    keys = np.concatenate((replaced, whole, shorter)).view(np.int64)
+    return keys, np.repeat(np.array([0, 1, 2], np.int32), [len(replaced), len(whole), len(shorter)])
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -113,34 +135,29 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``.  Both columns are positions in the corpus.
     Lines are compared as they are, by characters.
     """
+    if min_chars < 3:
+        raise ValueError("min_chars must be 3 or more")
     lines = lines_of(docs, min_chars)
-    distinct = (
-        with_segment_keys(lines)
-        .groupBy("id", "keys")
-        .agg(F.min("at").alias("at"), F.count("*").alias("copies"))
-        .checkpoint()
-    )
-    keys = distinct.select("at", F.explode(F.array_distinct("keys")).alias("key"))
+    # Written as a table: it takes half the space of a checkpoint.
+    path = shared_dir(docs.sparkSession, f"lines-{uuid.uuid4().hex}")
+    with_segment_keys(lines).groupBy("id", "keys").agg(F.min("at").alias("at"), F.count("*").alias("copies")).write.parquet(path)
+    distinct = docs.sparkSession.read.parquet(path)
+    keys = distinct.select("at", F.posexplode("keys").alias("segment", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    near = keys.join(shared, "key", "left_semi").select("at").distinct()
-    candidates = lines.select("at", "line").join(broadcast_if_small(near.checkpoint(), MAX_BROADCAST_ROWS), "at", "left_semi").checkpoint()
+    near = keys.join(shared, "key", "left_semi").groupBy("at").agg(F.expr("bit_or(shiftleft(1, segment))").alias("segments"))
+    candidates = lines.select("at", "line").join(broadcast_if_small(near.checkpoint(), MAX_BROADCAST_ROWS), "at").checkpoint()
 
     variants = candidates.mapInPandas(deletion_neighbourhood, "key long, part int, at long")
-    kind = F.when(F.col("part") == 0, 0).otherwise(1)
-    variants = variants.withColumn("kind", kind)
-    # The earliest line of each key; of a key for a missing character, on either side.
-    earliest = (
-        variants.groupBy("kind", "key")
-        .agg(
-            F.min("at").alias("low"),
-            F.max("at").alias("high"),
-            F.min(F.when(F.col("part") == 1, F.col("at"))).alias("whole"),
-            F.min(F.when(F.col("part") == 2, F.col("at"))).alias("cut"),
-        )
-        .where("low < high and (kind = 0 or (whole is not null and cut is not null))")
-    )
-    partner = F.when(F.col("part") == 0, F.col("low")).when(F.col("part") == 1, F.col("cut")).otherwise(F.col("whole"))
-    pairs = variants.join(earliest, ["kind", "key"]).select("at", partner.alias("other")).where("other < at").distinct()
+    # The lines are distinct, so those with the same key differ in one character or its
+    # place: however often a line repeats, a key has few rows.
+    same_key = Window.partitionBy("key")
+
+    def earliest(part: int) -> Column:
+        return F.min(F.when(F.col("part") == part, F.col("at"))).over(same_key)
+
+    # A line that lacks a character is a partner of those that have it, and they of it.
+    partner = F.when(F.col("part") == 0, earliest(0)).when(F.col("part") == 1, earliest(2)).otherwise(earliest(1))
+    pairs = variants.select("at", partner.alias("other")).where("other < at").distinct()
     a, b = candidates.alias("a"), candidates.alias("b")
     verified = (
         pairs.join(a, F.col("a.at") == pairs["at"])

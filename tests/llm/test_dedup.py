@@ -96,3 +96,29 @@ def test_lines_one_edit_apart_go_and_short_ones_stay(docs):
     # The last line of document 3 is one edit from the line before it, which goes as well.
     assert {i: r["dropped"] for i, r in got.items()} == {1: [2], 2: [0], 3: [0, 1, 2], 4: []}
     assert got[2]["text"] == "short\nAn entirely different sentence stands here."
+
+
+def test_every_line_one_edit_from_an_earlier_one_goes(docs):
+    """Random edits of made-up lines against a plain comparison of all pairs."""
+    rng = random.Random(7)
+    lines = []
+    for _ in range(25):
+        base = "".join(rng.choices("aab é", k=rng.randint(20, 70)))
+        lines.append(base)
+        for _ in range(4):
+            at = rng.randrange(len(base))
+            lines.append(base[:at] + rng.choice(["", "b", "a" + base[at], "xy"]) + base[at + 1 :])
+    rng.shuffle(lines)
+
+    def near(a, b):
+        if abs(len(a) - len(b)) > 1:
+            return False
+        short, long = sorted((a, b), key=len)
+        same = next((i for i, (x, y) in enumerate(zip(short, long)) if x != y), len(short))
+        return short[same + (len(a) == len(b)) :] == long[same + 1 :]
+
+    expected = [
+        i for i, line in enumerate(lines)
+        if len(line) >= 20 and any(len(x) >= 20 and near(x, line) for x in lines[:i])
+    ]
+    assert drop_repeated_lines(docs([(1, "\n".join(lines))])).first()["dropped"] == expected
