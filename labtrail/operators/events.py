@@ -214,6 +214,36 @@ def qc_results(flat: DataFrame, metadata: DataFrame, as_of: datetime,
     return pairs.join(results, "wh_event_id", "left")
 
 
+def qc_outcomes(flat: DataFrame, metadata: DataFrame, as_of: datetime,
+                years: int = C.LOOKBACK_YEARS) -> DataFrame:
+    """Per subject UUID with a sequencing completion: ``passed`` and ``failed``, 1 if any had that result, else NULL."""
+    return qc_results(flat, metadata, as_of, years).groupBy("subject_uuid_bin").agg(
+        F.max(F.when(F.col("result") == "passed", 1)).alias("passed"),
+        F.max(F.when(F.col("result") == "failed", 1)).alias("failed"),
+    )
+
+
+def sample_stages(flat: DataFrame, samples: DataFrame, as_of: datetime, years: int = C.LOOKBACK_YEARS,
+                  metadata: DataFrame | None = None) -> DataFrame:
+    """Per warehouse sample and ``stage`` (case-folded event type): ``first_time`` and ``last_time``.
+
+    With ``metadata`` the sequencing completion also carries the flags of
+    ``qc_outcomes``.  The log is reduced to one row per subject and stage
+    before it meets the samples.
+    """
+    aggs = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    subjects = (
+        stage_rows(flat, as_of, years=years)
+        .groupBy("subject_uuid_bin", folded_name("event_type").alias("stage"))
+        .agg(F.min("occured_at").alias("first_time"), F.max("occured_at").alias("last_time"))
+    )
+    if metadata is not None:
+        outcomes = qc_outcomes(flat, metadata, as_of, years).withColumn("stage", F.lit(C.SEQUENCING_COMPLETE))
+        subjects = subjects.unionByName(outcomes, allowMissingColumns=True)
+        aggs += [F.max("passed").alias("passed"), F.max("failed").alias("failed")]
+    return link_to_samples(subjects, samples).groupBy("id_sample_tmp", "stage").agg(*aggs)
+
+
 def stage_funnel(rows: DataFrame, group: list[str], subject: str, stage: str = "stage", ts: str = "occured_at",
                  last: str | None = None, passed: str | None = None, failed: str | None = None,
                  reduced: bool = False) -> DataFrame:
@@ -260,15 +290,6 @@ def keep_active_groups(df: DataFrame, signals: list) -> DataFrame:
     return df.filter(keep)
 
 
-def stage_name(c: str = "event_type") -> F.Column:
-    """Map an event type to its report stage name (NULL for non-stage types)."""
-    s = folded_name(c)
-    expr = None
-    for event_type, out in C.SAMPLE_STAGES.items():
-        expr = (F.when(s == event_type, out) if expr is None else expr.when(s == event_type, out))
-    return expr
-
-
 __all__ = [
     "active_studies",
     "flatten_events",
@@ -280,10 +301,11 @@ __all__ = [
     "metadata_values",
     "milestones",
     "order_details",
+    "qc_outcomes",
     "qc_results",
+    "sample_stages",
     "sample_uuids",
     "stage_funnel",
-    "stage_name",
     "stage_rows",
     "subject_events",
 ]

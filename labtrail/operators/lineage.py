@@ -88,6 +88,15 @@ def stock_cohort(samples: DataFrame, stock: DataFrame, studies: DataFrame) -> Da
     )
 
 
+def sample_plates(stock: DataFrame) -> DataFrame:
+    """Each sample with each of its named stock plates, once."""
+    return (
+        stock.filter(F.col("labware_human_barcode").isNotNull())
+        .select("id_sample_tmp", "labware_human_barcode")
+        .distinct()
+    )
+
+
 LINEAGE_COLUMNS = [
     "id_sample_tmp", "id_iseq_flowcell_tmp", "id_iseq_product", "id_run", "instrument_model",
     "pipeline_id_lims", "bait_name", "cost_code", "sequenced_study_name",
@@ -95,9 +104,12 @@ LINEAGE_COLUMNS = [
 
 
 def sequencing_lineage(samples: DataFrame, flowcell: DataFrame, products: DataFrame,
-                       lanes: DataFrame, studies: DataFrame) -> DataFrame:
+                       lanes: DataFrame, studies: DataFrame, unsequenced: bool = True) -> DataFrame:
     """Every sequencing attempt of every sample; an unsequenced sample keeps one all-NULL attempt.
 
+    Callers that join the result back with a left join pass ``unsequenced=False``
+    and spare that branch.
+
     Lanes join on the run only, so an attempt repeats once per distinct
     instrument model of its run.  The attempt chain is built from the
     flowcell side and joined to samples with an inner join, which adaptive
@@ -117,12 +129,14 @@ def sequencing_lineage(samples: DataFrame, flowcell: DataFrame, products: DataFr
         .join(names, "id_study_tmp", "left")
         .select(*LINEAGE_COLUMNS)
     )
-    unsequenced = ids.join(fc.select("id_sample_tmp"), "id_sample_tmp", "left_anti")
+    if not unsequenced:
+        return attempts
+    idle = ids.join(fc.select("id_sample_tmp"), "id_sample_tmp", "left_anti")
     for c, t in [("id_iseq_flowcell_tmp", "bigint"), ("id_iseq_product", "string"), ("id_run", "bigint"),
                  ("instrument_model", "string"), ("pipeline_id_lims", "string"), ("bait_name", "string"),
                  ("cost_code", "string"), ("sequenced_study_name", "string")]:
-        unsequenced = unsequenced.withColumn(c, F.lit(None).cast(t))
-    return attempts.unionByName(unsequenced)
+        idle = idle.withColumn(c, F.lit(None).cast(t))
+    return attempts.unionByName(idle)
 
 
 ATTEMPT_ORDER = ["id_iseq_flowcell_tmp", "id_run", "id_iseq_product", "instrument_model"]

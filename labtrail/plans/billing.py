@@ -97,6 +97,11 @@ def share_frame(src: Sources, as_of: datetime, years: int = LOOKBACK_YEARS) -> D
     return bl.equal_share(billable_frame(src, as_of, years))
 
 
+def plate_share_frame(src: Sources, as_of: datetime, years: int = LOOKBACK_YEARS) -> DataFrame:
+    """Equal lane shares after each billable row is repeated per stock plate of its sample."""
+    return bl.equal_share(ln.attach_stock_plates(billable_frame(src, as_of, years), src.samples, src.stock_resource))
+
+
 def lane_equal_share(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                      years: int = LOOKBACK_YEARS) -> DataFrame:
     """Each billable row's equal share of its lane id, counting rows across all completed runs."""
@@ -160,10 +165,13 @@ def lane_billing(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT
     return lane_billing_frame(load_sources(spark, source_dir), as_of, years, sbs_models)
 
 
+LANE_BILLING_BY_PLATE_ORDER = ["study_name", "study_id", "project_cost_code", "platform", "qc_outcome", "xp", "sp",
+                               "batch_id", "library", "lane_position", "stock_plate_barcode"]
+
+
 def lane_billing_by_plate_frame(src: Sources, as_of: datetime, years: int = LOOKBACK_YEARS,
                                 sbs_models: Iterable[str] | None = None) -> DataFrame:
-    fanned = ln.attach_stock_plates(billable_frame(src, as_of, years), src.samples, src.stock_resource)
-    rows = _labelled(src, bl.equal_share(fanned), sbs_models)
+    rows = _labelled(src, plate_share_frame(src, as_of, years), sbs_models)
     keys = {
         "study_id": "id_study_lims", "project_cost_code": "cost_code", "platform": "platform",
         "qc_outcome": "qc_outcome", "xp": "xp", "sp": "sp", "batch_id": "id_flowcell_lims",
@@ -184,14 +192,14 @@ def lane_billing_by_plate_frame(src: Sources, as_of: datetime, years: int = LOOK
         F.count_distinct("id_sample_tmp").alias("num_samples"),
         F.avg("q20_yield").alias("q20yield"),
     )
-    order = [F.col("study_name").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
-    return g.select(*LANE_BILLING_BY_PLATE_COLUMNS).orderBy(*order)
+    return g.select(*LANE_BILLING_BY_PLATE_COLUMNS)
 
 
 def lane_billing_by_plate(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
                           years: int = LOOKBACK_YEARS, sbs_models: Iterable[str] | None = None) -> DataFrame:
-    """Billing split by library and stock plate; run attributes as sorted distinct lists."""
-    return lane_billing_by_plate_frame(load_sources(spark, source_dir), as_of, years, sbs_models)
+    """Billing split by library and stock plate, in row order; run attributes as sorted distinct lists."""
+    rows = lane_billing_by_plate_frame(load_sources(spark, source_dir), as_of, years, sbs_models)
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in LANE_BILLING_BY_PLATE_ORDER])
 
 
 def billing_version_difference(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
@@ -202,12 +210,14 @@ def billing_version_difference(spark: SparkSession, source_dir: str, as_of: date
     rather than a full outer join on a nullable key.
     """
     src = load_sources(spark, source_dir)
-    a = lane_billing_frame(src, as_of, years).select(
-        "study_id", F.col("total").alias("_a"), F.lit(0.0).alias("_b"))
-    b = lane_billing_by_plate_frame(src, as_of, years).select(
-        "study_id", F.lit(0.0).alias("_a"), F.col("total").alias("_b"))
-    g = a.unionByName(b).groupBy("study_id").agg(F.sum("_a").alias("total_by_lane"),
-                                                 F.sum("_b").alias("total_by_plate"))
+    # Both views only group the shares, so the totals need neither lane labels nor run parameters.
+    study = F.col("id_study_lims").alias("study_id")
+    a = share_frame(src, as_of, years).select(study, F.col("share").alias("_a"))
+    b = plate_share_frame(src, as_of, years).select(study, F.col("share").alias("_b"))
+    g = a.unionByName(b, allowMissingColumns=True).groupBy("study_id").agg(
+        F.coalesce(F.sum("_a").cast("double"), F.lit(0.0)).alias("total_by_lane"),
+        F.coalesce(F.sum("_b").cast("double"), F.lit(0.0)).alias("total_by_plate"),
+    )
     return g.withColumn("difference", F.col("total_by_plate") - F.col("total_by_lane"))
 
 

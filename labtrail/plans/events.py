@@ -141,10 +141,11 @@ def qc_fail_then_pass_samples(spark: SparkSession, source_dir: str, as_of: datet
     return g.filter((F.col("failed_events") > 0) & (F.col("passed_events") > 0))
 
 
-def stage_turnaround_frame(milestones: DataFrame) -> DataFrame:
+def stage_turnaround_frame(milestones: DataFrame, *keep: str) -> DataFrame:
     m = milestones
     return m.select(
         "subject_id",
+        *keep,
         days_between("manifest_uploaded", "labware_received").alias("upload_to_receipt"),
         days_between("labware_received", "library_start").alias("receipt_to_library_start"),
         days_between("library_start", "library_complete").alias("library_start_to_complete"),
@@ -223,9 +224,12 @@ def approx_distinct_samples_by_type_month(spark: SparkSession, source_dir: str,
     values), so dashboards can combine months without rescanning the log.
     """
     fe = load_sources(spark, source_dir).flat_events.filter(ev.name_in("role_type", [C.ROLE_SAMPLE]))
-    return fe.groupBy("event_type", month_start("occured_at").alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", lg_config_k)).alias("distinct_samples"),
-        F.count_distinct("wh_event_id").alias("events"),
+    months = fe.groupBy("event_type", month_start("occured_at").alias("month"))
+    # One aggregate of both would build a sketch for every event.
+    samples = months.agg(F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", lg_config_k)).alias("distinct_samples"))
+    volumes = months.agg(F.count_distinct("wh_event_id").alias("events"))
+    return samples.unionByName(volumes, allowMissingColumns=True).groupBy("event_type", "month").agg(
+        F.max("distinct_samples").alias("distinct_samples"), F.max("events").alias("events")
     )
 
 
@@ -233,11 +237,10 @@ def unmatched_sample_subjects(spark: SparkSession, source_dir: str, as_of: datet
                               years: int = LOOKBACK_YEARS) -> DataFrame:
     """Active sample subjects whose UUID matches no warehouse sample."""
     src = load_sources(spark, source_dir)
-    rows = ev.stage_rows(src.flat_events, as_of, years=years)
-    known = ev.sample_uuids(src.samples).select(F.col("sample_uuid").alias("subject_uuid_bin"))
-    unmatched = rows.join(known, "subject_uuid_bin", "left_anti")
-    return unmatched.groupBy("subject_id").agg(
+    subjects = ev.stage_rows(src.flat_events, as_of, years=years).groupBy("subject_id", "subject_uuid_bin").agg(
         F.min("subject_friendly_name").alias("subject_friendly_name"),
         F.count_distinct("wh_event_id").alias("events"),
         F.max("occured_at").alias("last_seen"),
     )
+    known = ev.sample_uuids(src.samples).select(F.col("sample_uuid").alias("subject_uuid_bin"))
+    return subjects.join(known, "subject_uuid_bin", "left_anti").drop("subject_uuid_bin")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labtrail import config as C
 from labtrail.config import DEFAULT_AS_OF, LOOKBACK_YEARS
-from labtrail.functions.text import folded_name
 from labtrail.operators import events as ev
+from labtrail.operators import lineage as ln
 from labtrail.session import shared_dir
 from labtrail.sinks.snapshots import SnapshotStore
 from labtrail.sources.files import Sources, load_sources
@@ -36,29 +35,8 @@ def batch_plate_samples(rows: DataFrame, src: Sources, as_of: datetime, years: i
     The warehouse tables (samples, stock, metadata) are read as static
     tables and joined to the batch (stream-static joins).
     """
-    stage = ev.stage_rows(rows, as_of, years=years).select(
-        "wh_event_id", folded_name("event_type").alias("stage"), "occured_at", "subject_uuid_bin"
-    )
-    linked = ev.link_to_samples(stage, src.samples)
-    results = (
-        ev.metadata_values(src.event_metadata, C.KEY_RESULT)
-        .select(F.col("event_id").alias("wh_event_id"), F.lower(F.trim("value")).alias("result"))
-        .distinct()
-    )
-    done = linked.filter(F.col("stage") == C.SEQUENCING_COMPLETE).join(results, "wh_event_id", "left")
-    others = linked.filter(F.col("stage") != C.SEQUENCING_COMPLETE).withColumn("result", F.lit(None).cast("string"))
-    per_sample = others.unionByName(done.select(*others.columns)).groupBy("id_sample_tmp", "stage").agg(
-        F.min("occured_at").alias("first_time"),
-        F.max("occured_at").alias("last_time"),
-        F.max(F.when(F.col("result") == "passed", 1).otherwise(0)).alias("passed"),
-        F.max(F.when(F.col("result") == "failed", 1).otherwise(0)).alias("failed"),
-    )
-    plates = (
-        src.stock_resource.filter(F.col("labware_human_barcode").isNotNull())
-        .select("id_sample_tmp", "labware_human_barcode")
-        .distinct()
-    )
-    return per_sample.join(plates, "id_sample_tmp")
+    stages = ev.sample_stages(rows, src.samples, as_of, years, src.event_metadata)
+    return stages.fillna(0, ["passed", "failed"]).join(ln.sample_plates(src.stock_resource), "id_sample_tmp")
 
 
 def funnel_from_state(state: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from conftest import data_dir
 from labtrail.plans import billing
 from tables import ts, write_tables
 
@@ -142,3 +143,12 @@ def test_lane_labels(spark, tmp_path):
     assert [got[p].reagent_kit_barcode for p in (1, 2, 3, 4)] == ["600V3", "MS1", None, None]
     assert [got[p].qc_outcome for p in (1, 2, 3, 4)] == ["passed", "failed", "2", None]
     assert (got[1].v1_1_5, got[1].xp) == ("v1", "No XP")
+
+
+def test_billing_by_plate_is_ordered_by_study_then_keys(spark):
+    rows = billing.lane_billing_by_plate(spark, data_dir("sf0.01")).collect()
+    order = ["study_name", "study_id", "project_cost_code", "platform", "qc_outcome", "xp", "sp", "batch_id",
+             "library", "lane_position", "stock_plate_barcode"]
+    # NULLs come first; text compares by its bytes.
+    keys = [[(r[c] is not None, r[c].encode() if isinstance(r[c], str) else r[c] or 0) for c in order] for r in rows]
+    assert len(keys) > 1 and keys == sorted(keys)
