@@ -11,6 +11,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -154,6 +155,12 @@ class BytePairCodec(PartEncoder):
         return b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def codec_of(tokenizer_json: str) -> BytePairCodec:
+    """The vocabulary's codec; a Python worker keeps it, with the pieces it knows, from task to task."""
+    return BytePairCodec(tokenizer_json)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every document: binary, little-endian unsigned 32-bit.
 
@@ -164,7 +171,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     vocabulary = read_vocabulary(docs, tokenizer_path)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = BytePairCodec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [codec.encode(t) for t in batch["text"]]})
 
@@ -177,7 +184,7 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     vocabulary = read_vocabulary(encoded, tokenizer_path)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = BytePairCodec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         for batch in batches:
             yield batch.assign(text=[None if ids is None else codec.decode(ids) for ids in batch["ids"]])
 
