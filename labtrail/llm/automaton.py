@@ -13,6 +13,8 @@ import numpy as np
 # Code points below this are looked up in tables; later ones count as separators.
 PLANE = 0x10000
 NO_HIT = 1 << 30
+# Terms of one automaton: its states grow faster than its terms.
+TOGETHER = 200
 
 
 @dataclass(frozen=True)
@@ -133,4 +135,24 @@ class LexiconAutomaton:
         return start[hit], best[hit] % len(self.terms), best[hit] // len(self.terms)
 
 
+class Lexicon:
+    """``terms`` of any number, matched by one automaton for each group of them."""
+
+    def __init__(self, terms: list[Term]):
+        self.terms = terms
+        self.automata = [LexiconAutomaton(terms[k : k + TOGETHER]) for k in range(0, len(terms), TOGETHER)]
+
+    def match(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, term and edits of every word of ``text`` (in lower case) that spells a term."""
+        found = [a.match(text) for a in self.automata]
+        if len(found) == 1:
+            return found[0]
+        start, edits = (np.concatenate([f[i] for f in found]) for i in (0, 2))
+        term = np.concatenate([f[1] + k * TOGETHER for k, f in enumerate(found)])
+        # Of the terms that a word spells, the one with the fewest edits, then the first.
+        order = np.lexsort((term, edits, start))
+        best = order[np.unique(start[order], return_index=True)[1]]
+        return start[best], term[best], edits[best]
+
+
 WORD_CHARACTER = np.array([chr(c).isalnum() for c in range(PLANE)])

@@ -16,13 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from labtrail.llm.automaton import LexiconAutomaton, Term
+from labtrail.llm.automaton import Lexicon, Term
 from labtrail.llm.labelled import fit_logistic, labelled_sample, logistic
 from labtrail.llm.text import text_or_empty
 
-# Labelled documents that a lexicon is learned from, and its most terms.
+# Labelled documents that a lexicon is learned from.
 MAX_LABELLED = 20_000
-MAX_TERMS = 200
 MIN_STEM, MAX_STEM = 4, 10
 WORD = re.compile(r"[^\W_]+")
 # Spellings that a task counts before it passes the counts on.
@@ -51,7 +50,7 @@ SLICE = 500_000
 class ToxicityModel:
     """``weight[edits, term]`` is how surely a hit marks a toxic document; ``scale`` turns evidence into a score."""
 
-    automaton: LexiconAutomaton | None
+    automaton: Lexicon | None
     weight: np.ndarray
     scale: np.ndarray
 
@@ -80,7 +79,7 @@ def is_quotation(text: str, start: int) -> bool:
     return any(before.count(o) % 2 == 1 and c in after if o == c else before.rfind(o) > before.rfind(c) and c in after for o, c in zip(OPENING, CLOSING))
 
 
-def find_terms(automaton: LexiconAutomaton, texts: list[str]) -> list[list[tuple[int, int, bool]]]:
+def find_terms(automaton: Lexicon, texts: list[str]) -> list[list[tuple[int, int, bool]]]:
     """For each text its hits as (term, edits, quoted)."""
     found: list[list[tuple[int, int, bool]]] = [[] for _ in texts]
     first = 0
@@ -128,68 +127,78 @@ def count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_lexicon(sample: DataFrame) -> list[Term]:
-    """Words and stems that mark toxic documents of the sample (``doc_id``, ``text``, ``label``).
+    """Words and stems that mark toxic documents of the sample (``text``, ``label``; texts are distinct).
 
     A term needs five toxic documents and a clear majority of all documents that
     have it.  Of the spellings of one term, the longest that still covers nine
     tenths of the shortest one's documents is taken.  Common terms come first, and
     one is taken only while five toxic documents that have it hold fewer than three
-    taken terms: that leaves out words that copies of a toxic text share by chance.
+    taken terms: that leaves out words that versions of a toxic text share by chance.
     """
     counts = (
         sample.mapInPandas(count_spellings, "term string, toxic long, all long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
         .where("toxic >= 5 and toxic >= 0.6 * (`all` + 2)")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_TERMS * 20)
+        .select("term", "toxic")
         .collect()
     )
-    toxic = {r["term"]: r["toxic"] for r in counts}
+    toxic = {r["term"]: r["toxic"] for r in sorted(counts, key=lambda r: (-r["toxic"], r["term"]))}
+    # The most common spelling with one more character.
+    longer: dict[str, str] = {}
+    for text in toxic:
+        longer.setdefault(text[:-1], text)
     terms: dict[Term, int] = {}
     for text in toxic:
         if text.endswith(".") or text[:-1] in toxic:
             continue
         while True:
-            longer = [t for t in toxic if t[:-1] == text and toxic[t] >= 0.9 * toxic[text]]
-            if not longer:
-                break
-            if longer[0].endswith("."):
+            further = longer.get(text, ".")
+            if further.endswith(".") or toxic[further] < 0.9 * toxic[text]:
                 break
-            text = longer[0]
+            text = further
         whole = toxic.get(text + ".", 0) >= 0.9 * toxic[text]
         terms[Term(text, stem=not whole)] = toxic[text]
-    if not terms:
-        return []
-    spelling = {t.text if t.stem else t.text + ".": t for t in terms}
+    ordered = sorted(terms, key=lambda t: (-terms[t], t.text))
+    number = {t.text if t.stem else t.text + ".": k for k, t in enumerate(ordered)}
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": [sorted(spellings(t) & spelling.keys()) for t in batch["text"]]})
-
-    # One row for each of the sample's toxic documents.
-    documents: dict[Term, list[int]] = {t: [] for t in terms}
-    for doc_id, found in sample.where("label = 1").mapInPandas(find, "doc_id long, found array<string>").collect():
-        for text in found:
-            documents[spelling[text]].append(doc_id)
+            found = ([number[s] for s in spellings(t) if s in number] for t in batch["text"])
+            yield pd.DataFrame({"found": [np.array(f, "<i4").tobytes() for f in found]})
+
+    # One row for each of the sample's toxic documents: the numbers of its terms.
+    rows = sample.where("label = 1").mapInPandas(find, "found binary").collect() if terms else []
+    found = [np.frombuffer(r["found"], "<i4") for r in rows]
+    term_of = np.concatenate([np.zeros(0, "<i4"), *found])
+    by_term = np.argsort(term_of, kind="stable")
+    document = np.repeat(np.arange(len(found)), [len(f) for f in found])[by_term]
+    first = np.searchsorted(term_of[by_term], np.arange(len(ordered) + 1))
     taken: list[Term] = []
-    held: Counter[int] = Counter()
-    for term in sorted(terms, key=lambda t: (-terms[t], t.text)):
-        if sum(held[i] < 3 for i in documents[term]) >= 5:
+    held = np.zeros(len(found), int)
+    for k, term in enumerate(ordered):
+        having = document[first[k] : first[k + 1]]
+        if np.count_nonzero(held[having] < 3) >= 5:
             taken.append(term)
-            held.update(documents[term])
-    return taken[:MAX_TERMS]
+            held[having] += 1
+    return taken
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, target: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn the lexicon and the weight of each term from at most ``max_labelled`` labelled documents.
 
     ``labels`` holds only rows that may be learned from.  Without any, the model
-    scores every text the same.
+    scores every text the same.  A text counts once, however many labelled copies it
+    has; if they disagree, as most of them say.
     """
-    sample = labelled_sample(docs, labels, target, max_labelled).distinct().checkpoint()
+    sample = (
+        labelled_sample(docs, labels, target, max_labelled)
+        .groupBy("text")
+        .agg((F.avg("label") >= 0.5).cast("int").alias("label"))
+        .checkpoint()
+    )
     terms = learn_lexicon(sample)
-    automaton = LexiconAutomaton(terms) if terms else None
+    automaton = Lexicon(terms) if terms else None
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -3,8 +3,10 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from labtrail.llm import automaton
 from labtrail.llm.automaton import LexiconAutomaton, Term
 from labtrail.llm.decontamination import MASKS, MAX_SUBSTITUTIONS, WINDOW, benchmark_overlaps
 from labtrail.llm.quality import fit_quality, score_quality
@@ -86,6 +88,27 @@ def test_automaton_finds_what_edit_distances_say():
         at += len(word) + 1
 
 
+def test_a_lexicon_in_groups_matches_like_one_automaton(monkeypatch):
+    terms = [Term("idiot"), Term("scum"), Term("idiots"), Term("disgusting"), Term("loser", stem=True)]
+    text = "idiot idiots idiotz scum losers loosers disgustin nothing"
+    whole = LexiconAutomaton(terms).match(text)
+    monkeypatch.setattr(automaton, "TOGETHER", 2)
+    assert [x.tolist() for x in automaton.Lexicon(terms).match(text)] == [x.tolist() for x in whole]
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["equal", "numbered"])
+def test_toxicity_learns_terms_beside_copies_of_a_long_text(spark, docs, ending):
+    # Invented words and an invented insult, made up for the test.
+    rng = random.Random(4)
+    long = " ".join("".join(rng.choices("aeioulmnrst", k=10)) for _ in range(1_500))
+    plain = [" ".join(rng.choice(["river", "stone", "green", "walks", "under"]) for _ in range(12)) for _ in range(60)]
+    texts = [long + ending.format(k) for k in range(20)] + [t + " you grobnik" * (k < 10) for k, t in enumerate(plain)]
+    labels = spark.createDataFrame([(k, int(k < 30)) for k in range(80)], "doc_id long, toxic int")
+    model = fit_toxicity(docs(list(enumerate(texts))), labels)
+    score = {r["doc_id"]: r["score"] for r in score_toxicity(docs([(1, "green grobnik river"), (2, "green river")]), model).collect()}
+    assert score[1] > 0.5 > score[2]
+
+
 def test_toxicity_learns_terms_and_spares_quotation(spark, docs):
     # Invented insult: no real word is needed to test the method.
     rng = random.Random(1)
