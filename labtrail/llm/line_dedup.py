@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from labtrail.llm.text import broadcast_if_small, text_or_empty
 from labtrail.session import shared_dir
 
-# Shorter lines (headings, blank lines, list marks) repeat for good reasons and stay.
+# In shorter lines (numbers, list marks) one character makes a difference: only equal ones repeat.
 MIN_CHARS = 20
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -30,21 +30,21 @@ KEYS_AT_ONCE = 500_000
 
 
 def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``at`` (position in the corpus), ``id`` (digest) and ``line`` of every line that may repeat."""
+    """``at`` (position in the corpus), ``id`` (digest) and ``line`` of every line but short blank ones."""
     return (
         docs.where("doc_id is not null")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.length("line") >= min_chars)
+        .where((F.length("line") >= min_chars) | F.col("line").rlike(r"(?U)\S"))
         .select((F.col("doc_id") * LINES + F.col("line_no")).alias("at"), F.unhex(F.md5("line")).alias("id"), "line")
     )
 
 
-def with_segment_keys(lines: DataFrame) -> DataFrame:
+def with_segment_keys(lines: DataFrame, min_chars: int) -> DataFrame:
     """``lines`` with ``keys``: hashes of the line without one segment, for every segment.
 
     Two lines one edit apart share a key.  Segments are a quarter to half of the
     line.  A line also counts as one character shorter, to meet the lines that lack
-    a character of it.
+    a character of it.  Lines under ``min_chars`` characters have no keys.
     """
 
     def segment(length: Column) -> Column:
@@ -62,8 +62,12 @@ def with_segment_keys(lines: DataFrame) -> DataFrame:
     chars = F.col("chars")
     return (
         lines.withColumn("chars", F.length("line"))
-        .withColumns({"size": segment(chars), "size_less": segment(chars - 1)})
-        .withColumn("keys", F.concat(keys(chars, F.col("size")), keys(chars - 1, F.col("size_less"))))
+        .withColumns({"size": segment(F.greatest(chars, F.lit(3))), "size_less": segment(F.greatest(chars - 1, F.lit(2)))})
+        .withColumn(
+            "keys",
+            F.when(chars >= min_chars, F.concat(keys(chars, F.col("size")), keys(chars - 1, F.col("size_less"))))
+            .otherwise(F.array().cast("array<long>")),
+        )
         .drop("chars", "size", "size_less")
     )
 
@@ -140,7 +144,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     lines = lines_of(docs, min_chars)
     # Written as a table: it takes half the space of a checkpoint.
     path = shared_dir(docs.sparkSession, f"lines-{uuid.uuid4().hex}")
-    with_segment_keys(lines).groupBy("id", "keys").agg(F.min("at").alias("at"), F.count("*").alias("copies")).write.parquet(path)
+    with_segment_keys(lines, min_chars).groupBy("id", "keys").agg(F.min("at").alias("at"), F.count("*").alias("copies")).write.parquet(path)
     distinct = docs.sparkSession.read.parquet(path)
     keys = distinct.select("at", F.posexplode("keys").alias("segment", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -185,8 +189,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Every document without the lines that repeat an earlier one: ``doc_id``, ``text``, ``n_lines``, ``dropped``.
 
-    A line repeats another if they differ by at most one inserted, deleted or
-    replaced character and both have ``min_chars`` characters.  The earliest stays,
+    A line repeats another if they are equal, or if they differ by one inserted,
+    deleted or replaced character and both have ``min_chars`` characters.  Blank
+    lines with fewer characters stay.  Of the others the earliest stays,
     by document id and place in the text; a line also goes if the earlier one goes
     itself.  Ids must lie within 2**40 of zero, else the job fails.  ``dropped`` lists the numbers of the dropped lines, from 0.  A null text
     counts as empty.  Documents with a null id are returned unchanged; rows that

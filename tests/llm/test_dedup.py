@@ -84,7 +84,7 @@ def test_joint_likelihood_is_highest_at_the_estimate():
     assert abs(estimate - 3_000 / 3_900) < 0.2
 
 
-def test_lines_one_edit_apart_go_and_short_ones_stay(docs):
+def test_equal_lines_and_long_ones_one_edit_apart_go(docs):
     line = "The committee met on the third day of spring."
     texts = {
         1: f"{line}\nshort\n{line}",
@@ -94,8 +94,14 @@ def test_lines_one_edit_apart_go_and_short_ones_stay(docs):
     }
     got = rows(drop_repeated_lines(docs(list(texts.items()))))
     # The last line of document 3 is one edit from the line before it, which goes as well.
-    assert {i: r["dropped"] for i, r in got.items()} == {1: [2], 2: [0], 3: [0, 1, 2], 4: []}
-    assert got[2]["text"] == "short\nAn entirely different sentence stands here."
+    assert {i: r["dropped"] for i, r in got.items()} == {1: [2], 2: [0, 1], 3: [0, 1, 2], 4: []}
+    assert got[2]["text"] == "An entirely different sentence stands here."
+
+
+def test_short_lines_go_only_if_equal_and_blank_ones_stay(docs):
+    texts = ["Share this\n\n1.\n \nx\n\u00a0", "Share thin\n\n2.\n \nx\nShare this\n\u00a0", "1.\nab\nabc\n\nx\nab"]
+    got = rows(drop_repeated_lines(docs(list(enumerate(texts)))))
+    assert {i: r["dropped"] for i, r in got.items()} == {0: [], 1: [4, 5], 2: [0, 4, 5]}
 
 
 def test_every_line_one_edit_from_an_earlier_one_goes(docs):
