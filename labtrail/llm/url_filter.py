@@ -69,20 +69,40 @@ def address(url: Column) -> Column:
     return F.concat(F.lit("//"), url_host(plain), F.regexp_replace(plain, r"(?s)^.*?://[^/?#]*", ""))
 
 
-def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Edges between an address and the one that its page names as canonical or sends visitors to."""
-    html = text_or_empty(html_col)
-    target = F.coalesce(
-        F.nullif(F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), HREF, 1), F.lit("")),
-        F.nullif(F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_URL, 1), F.lit("")),
+def resolved(target: Column, url: Column) -> Column:
+    """The full URL that ``target`` means on the page ``url``; null if that is the page itself or no web address."""
+    path = url_path(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    joined = F.when(target.startswith("/"), target).otherwise(F.concat(folder, target))
+    # A dot segment at the end names a folder.
+    steps = F.split(F.regexp_replace(F.regexp_extract(joined, r"(?s)^[^?#]*", 0), r"/(\.\.?)$", "/$1/"), "/")
+
+    def walk(done: Column, step: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+
+    walked = F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), F.array(F.lit("")), walk)
+    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.-]*:|#|$)"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(root, path, target))
+        .otherwise(F.concat(root, F.array_join(walked, "/"), F.regexp_extract(joined, r"(?s)^[^?#]*(.*)$", 1)))
     )
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    absolute = F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("/"), F.concat(root, "to"))
+
+
+def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Edges between an address and those that its page names as canonical or sends visitors to."""
+
+    def targets(tag: str, target: str) -> Column:
+        return F.transform(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda t: F.regexp_extract(t, target, 1))
+
     return (
-        pages.select(F.col(url_col).alias("url"), html.alias("html"))
+        pages.select(F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"))
         .where(F.col("url").contains("://") & F.col("html").rlike(r"(?i)canonical|refresh"))
-        .select("url", target.alias("to"))
-        .select(address(F.col("url")).alias("src"), address(absolute).alias("dst"))
+        .select("url", F.explode(F.concat(targets(CANONICAL_TAG, HREF), targets(REFRESH_TAG, REFRESH_URL))).alias("to"))
+        .select(address(F.col("url")).alias("src"), address(resolved(F.col("to"), F.col("url"))).alias("dst"))
         .where("dst is not null")
     )
 

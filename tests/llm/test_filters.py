@@ -11,7 +11,7 @@ from labtrail.llm.automaton import LexiconAutomaton, Term
 from labtrail.llm.decontamination import MASKS, MAX_SUBSTITUTIONS, WINDOW, benchmark_overlaps
 from labtrail.llm.quality import fit_quality, score_quality
 from labtrail.llm.toxicity import fit_toxicity, score_toxicity
-from labtrail.llm.url_filter import Rule, filter_urls
+from labtrail.llm.url_filter import Rule, filter_urls, page_links
 
 RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "bad.net")]
 
@@ -40,6 +40,28 @@ def test_rules_and_aliases(spark):
     }
 
 
+def test_every_declared_link_is_resolved_against_its_page(spark):
+    # Made-up links and the addresses that they mean on the page.
+    meant = {
+        "other.html": "//a.org/x/other.html",
+        "../up?q=1": "//a.org/up?q=1",
+        "../../../top/.": "//a.org/top/",
+        "/root": "//a.org/root",
+        "/go?to=http://c.org/": "//a.org/go?to=http://c.org/",
+        "//B.net/p": "//b.net/p",
+        "?page=2": "//a.org/x/y?page=2",
+        "https://d.org/z": "//d.org/z",
+        "mailto:me": None,
+        "#part": None,
+    }
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    html = "".join(canonical.format(t) + refresh.format("r/" + str(k)) for k, t in enumerate(meant))
+    pages = spark.createDataFrame([("http://a.org/x/y?z", html), ("http://e.org", canonical.format("f"))], "url string, html string")
+    got = sorted((r["src"], r["dst"]) for r in page_links(pages).collect())
+    expected = [d for d in meant.values() if d] + [f"//a.org/x/r/{k}" for k in range(len(meant))]
+    assert got == sorted([("//a.org/x/y?z", d) for d in expected] + [("//e.org", "//e.org/f")])
+
+
 def test_masks_hit_every_window_with_replaced_words():
     for replaced in itertools.combinations(range(WINDOW), MAX_SUBSTITUTIONS):
         assert any(not {p + o for o in mask} & set(replaced) for mask in MASKS for p in range(WINDOW - mask[-1]))
