@@ -21,31 +21,53 @@ from labtrail.session import shared_dir
 TOXIC_FROM = 0.3
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row`` number each, since ids may repeat or be null.
+
+    They are written, so that every later read sees the same numbers.
+    """
+    path = shared_dir(spark, f"rows-{uuid.uuid4().hex}")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _join_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The numbered documents whose number is in ``rows`` (left_semi) or not (left_anti), without it."""
+    return docs.join(rows.select(F.col("doc_id").alias("_row")), F.col("row") == F.col("_row"), how).drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score, learned from the labelled ones, is below the limit."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return _only(docs, score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM))
+    docs = _numbered(spark, docs)
+    return _join_rows(docs, score_toxicity(docs, model, id_col="row").where(F.col("score") < TOXIC_FROM), "left_semi")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of equal documents: the one with the largest id."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    docs = _numbered(spark, docs)
+    groups = exact_duplicates(docs.select(F.struct("doc_id", "row").alias("key"), "text"), id_col="key")
+    return _join_rows(docs, groups.where("kept").select(F.col("doc_id.row").alias("doc_id")), "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near-duplicates: the one with the smallest id."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    docs = _numbered(spark, docs)
+    groups = near_duplicates(docs, id_col="row").select(F.col("doc_id").alias("member"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (
+        docs.select("doc_id", "row")
+        .join(groups, F.col("row") == F.col("member"))
+        .groupBy("component_id")
+        .agg(first["row"].alias("doc_id"))
+    )
+    return _join_rows(docs, kept, "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    docs = _numbered(spark, docs)
+    return _join_rows(docs, benchmark_overlaps(docs, table(spark, sf_dir, "benchmark"), id_col="row"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
