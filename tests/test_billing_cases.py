@@ -2,9 +2,8 @@
 
 import pytest
 
-from conftest import data_dir
 from labtrail.plans import billing
-from tables import ts, write_tables
+from tables import data_dir, ts, write_tables
 
 # Made-up run parameter documents for the tests.
 XML = (

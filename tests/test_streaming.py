@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from labtrail.plans import events, tracking
 from labtrail.sinks.snapshots import SnapshotStore
 from labtrail.sources.files import load_sources
