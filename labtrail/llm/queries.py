@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from labtrail.llm.bpe import decode_texts, encode_texts
 from labtrail.llm.decontamination import benchmark_overlaps
 from labtrail.llm.exact_dedup import exact_duplicates
+from labtrail.llm.fill_in_middle import fill_in_middle, restore_texts
 from labtrail.llm.labelled import fold
 from labtrail.llm.line_dedup import drop_repeated_lines
 from labtrail.llm.near_dedup import near_duplicates
 from labtrail.llm.quality import fit_quality, score_quality
+from labtrail.llm.sharding import shard_documents
 from labtrail.llm.token_files import read_token_files, write_token_files
 from labtrail.llm.toxicity import fit_toxicity, score_toxicity
 from labtrail.llm.url_filter import Rule, filter_urls
+from labtrail.llm.whitening import fit_whitening, identity_error, whiten
 from labtrail.session import shared_dir
 
 # The web policy that pages are judged by.
@@ -104,3 +107,49 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = shared_dir(spark, f"tokens-{uuid.uuid4().hex}")
     write_token_files(table(spark, root, "documents"), path, vocabulary_path())
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of all documents, as equal in bytes as groups of equal texts allow."""
+    return shard_documents(table(spark, root, "documents"), shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        # Shards balanced by size are packed anew when one is added.
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 components of largest variance, one row for each component."""
+    vectors = table(spark, root, "embeddings")
+    model = fit_whitening(vectors)
+    error = identity_error(vectors, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(vectors, model).select(
+        F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut in three with its middle last, and restored again, as lengths and digests."""
+    return restore_texts(fill_in_middle(table(spark, root, "documents"))).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
