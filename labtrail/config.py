@@ -50,6 +50,9 @@ QC_COMPLETE = "qc complete"
 # Study names of sequencing controls; their rows are never billed.
 CONTROL_STUDIES = ("Heron PhiX", "Illumina Controls", "Comp PhiX")
 
+# Instrument models whose lanes are billed with their sequencing cycle kit.
+CYCLE_KIT_MODELS = ("NovaSeq",)
+
 # Separators of the distinct-value lists: tracking reports and billing.
 TRACKING_SEP = "; "
 BILLING_SEP = ";"

@@ -199,7 +199,7 @@ def qc_results(flat: DataFrame, metadata: DataFrame, as_of: datetime,
     """Sequencing completions per sample subject with every recorded result (lower-cased, trimmed).
 
     A left join, so completions without a result keep one row with a NULL
-    result.  Columns: wh_event_id, subject_id, subject_uuid_bin, occured_at, result.
+    result; a result recorded without a value is none.  Columns: wh_event_id, subject_id, subject_uuid_bin, occured_at, result.
     """
     pairs = (
         stage_rows(flat, as_of, C.ROLE_SAMPLE, [C.SEQUENCING_COMPLETE], years)
@@ -208,6 +208,7 @@ def qc_results(flat: DataFrame, metadata: DataFrame, as_of: datetime,
     )
     results = (
         metadata_values(metadata, C.KEY_RESULT)
+        .filter(F.col("value").isNotNull())
         .select(F.col("event_id").alias("wh_event_id"), F.lower(F.trim("value")).alias("result"))
         .distinct()
     )

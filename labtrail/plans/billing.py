@@ -132,7 +132,7 @@ def _labelled(src: Sources, rows: DataFrame, sbs_models: Iterable[str] | None) -
 
 
 def lane_billing_frame(src: Sources, as_of: datetime, years: int = LOOKBACK_YEARS,
-                       sbs_models: Iterable[str] | None = None) -> DataFrame:
+                       sbs_models: Iterable[str] | None = C.CYCLE_KIT_MODELS) -> DataFrame:
     rows = _labelled(src, share_frame(src, as_of, years), sbs_models)
     keys = {
         "platform": "platform", "project_cost_code": "cost_code", "study_id": "id_study_lims",
@@ -156,11 +156,12 @@ def lane_billing_frame(src: Sources, as_of: datetime, years: int = LOOKBACK_YEAR
 
 
 def lane_billing(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
-                 years: int = LOOKBACK_YEARS, sbs_models: Iterable[str] | None = None) -> DataFrame:
+                 years: int = LOOKBACK_YEARS,
+                 sbs_models: Iterable[str] | None = C.CYCLE_KIT_MODELS) -> DataFrame:
     """Billing by lane: each completed lane split equally over its non-control rows.
 
-    ``sbs_models`` limits the cycle-kit column to some instrument models
-    (for example ``("NovaSeq",)``); by default every model reports it.
+    Only the instrument models in ``sbs_models`` report a cycle kit, by default
+    NovaSeq alone; None reports it for every model.
     """
     return lane_billing_frame(load_sources(spark, source_dir), as_of, years, sbs_models)
 

@@ -1,7 +1,7 @@
 -- Billing by lane; run_params holds the per-run XML extraction (id_run, sbs_cycle_kit, custom_primer_used, kit_type, cycle_number).
 WITH lab AS (
   SELECT s.*, l.reagent_kit_barcode, l.qc_outcome, l.v1_1_5, l.xp, l.workflow_type, l.sp, l.read1, l.read2,
-    rp.sbs_cycle_kit, rp.custom_primer_used, rp.kit_type, rp.cycle_number
+    CASE WHEN lower(s.instrument_model) = 'novaseq' THEN rp.sbs_cycle_kit END AS sbs_cycle_kit, rp.custom_primer_used, rp.kit_type, rp.cycle_number
   FROM (SELECT b.*, count(*) OVER (PARTITION BY entity_id_lims) AS lane_rows,
     CAST(1.0 / count(*) OVER (PARTITION BY entity_id_lims) AS DECIMAL(11, 10)) AS share
   FROM (SELECT * FROM (SELECT pm.id_iseq_product, pm.id_run, pm.position, lm.instrument_model, lm.flowcell_barcode, lm.qc_seq, pm.id_iseq_flowcell_tmp,

@@ -1,8 +1,11 @@
 """Hand-computed billing cases: one lane split over its non-control rows, by lane and by stock plate."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from labtrail.config import DEFAULT_AS_OF
 from labtrail.plans import billing
+from labtrail.sources.files import load_sources
 from tables import data_dir, ts, write_tables
 
 # Made-up run parameter documents for the tests.
@@ -100,9 +103,16 @@ def test_first_in_window_completion(spark, billing_dir):
     assert (rep.completions, rep.billed_date) == (2, ts("2024-06-01 10:00:00"))
 
 
-def test_cycle_kit_can_be_limited_to_some_models(spark, billing_dir):
-    (row,) = billing.lane_billing(spark, billing_dir, sbs_models=("NovaSeqX",)).filter("study_name = 'X'").collect()
-    assert row.sbs_cycle_kit is None
+def test_only_novaseq_lanes_report_a_cycle_kit(spark, billing_dir, tmp_path):
+    lanes = spark.read.parquet(f"{billing_dir}/iseq_run_lane_metrics.parquet")
+    for model, kit in (("novaSeq", "300"), ("NovaSeqX", None), ("HiSeqX", None)):
+        path = str(tmp_path / model)
+        lanes.withColumn("instrument_model", F.lit(model)).write.parquet(path)
+        src = load_sources(spark, billing_dir, {"iseq_run_lane_metrics": path})
+        rows = billing.lane_billing_frame(src, DEFAULT_AS_OF).collect()
+        assert {(r.platform, r.sbs_cycle_kit, r.kit_type) for r in rows} == {(model, kit, "10B")}
+    (row,) = billing.lane_billing_frame(src, DEFAULT_AS_OF, sbs_models=None).filter("study_name = 'X'").collect()
+    assert row.sbs_cycle_kit == "300"
 
 
 # Made-up documents, some deliberately truncated or followed by extra content.
