@@ -29,6 +29,8 @@ SAMPLE_STAGES: dict[str, str] = {
 MANIFEST_CREATED = "sample_manifest.created"
 MANIFEST_UPDATED = "sample_manifest.updated"
 ORDER_MADE = "order_made"
+LIBRARY_START = "library_start"
+SEQUENCING_START = "sequencing_start"
 SEQUENCING_COMPLETE = "sequencing_complete"
 
 # Subject roles on events.

@@ -56,16 +56,18 @@ def drop_controls(rows: DataFrame, controls: Iterable[str] = C.CONTROL_STUDIES)
     return rows.filter(F.col("study_name").isNotNull() & ~is_control("study_name", controls))
 
 
+def share_of(rows: str) -> F.Column:
+    """1 / ``rows``, rounded half-up to ten decimals: computed with 21 and cast to ``decimal(11,10)``."""
+    return (F.lit(1).cast("decimal(1,0)") / F.col(rows).cast("decimal(20,0)")).cast("decimal(11,10)")
+
+
 def equal_share(rows: DataFrame, unit: str = "entity_id_lims") -> DataFrame:
     """Give each row 1/N of its unit, N being the unit's row count; rows with a NULL unit drop out.
 
     N is computed by a partially aggregated ``groupBy`` and joined back (one
     row per unit, so the join is cheap and can be broadcast), rather than by
-    a window that would sort every unit's rows inside one task.  The share
-    is rounded half-up to ten decimals: 1 / N is computed with 21 decimals
-    and cast to ``decimal(11,10)``.
+    a window that would sort every unit's rows inside one task.
     """
     kept = rows.filter(F.col(unit).isNotNull())
     counts = kept.groupBy(unit).agg(F.count(F.lit(1)).alias("lane_rows"))
-    share = (F.lit(1).cast("decimal(1,0)") / F.col("lane_rows").cast("decimal(20,0)")).cast("decimal(11,10)")
-    return kept.join(counts, unit).withColumn("share", share)
+    return kept.join(counts, unit).withColumn("share", share_of("lane_rows"))

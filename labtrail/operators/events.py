@@ -18,33 +18,27 @@ from labtrail import config as C
 from labtrail.functions.text import folded_name, name_in
 from labtrail.functions.times import cutoff, day_bound, ntz
 from labtrail.functions.uuids import uuid_text_to_bin
+from labtrail.sources.schemas import SOURCE_SCHEMAS
 
 
 def flatten_events(events: DataFrame, event_types: DataFrame, roles: DataFrame, role_types: DataFrame,
                    subjects: DataFrame) -> DataFrame:
     """The flat event log (one row per event, role and subject) from a normalised log.
 
-    ``events(id, event_type_id, occured_at)``, ``event_types(id, key)``,
-    ``roles(event_id, subject_id, role_type_id)``, ``role_types(id, key)`` and
-    ``subjects(id, uuid, friendly_name)``.  No join is hinted: Spark broadcasts
-    the two dictionaries when their size allows it.  An id missing from a
-    dictionary matches nothing, so its rows drop out.
+    ``events(id, wh_event_id, event_uuid_bin, event_type_id, occured_at, recorded_at, lims,
+    user_identifier)``, ``subjects(id, subject_type, subject_id, subject_uuid_bin,
+    subject_friendly_name)``, ``roles(event_id, role_type_id, subject_id)`` and the
+    dictionaries ``event_types(id, key)`` and ``role_types(id, key)``; roles name events and
+    subjects by their ``id``.  No join is hinted: Spark broadcasts the dictionaries when
+    their size allows it.  An id missing from a table matches nothing, so its rows drop out.
     """
-    et = event_types.select(F.col("id").alias("event_type_id"), F.col("key").alias("event_type"))
-    rt = role_types.select(F.col("id").alias("role_type_id"), F.col("key").alias("role_type"))
-    ev = events.select(F.col("id").alias("wh_event_id"), "event_type_id", "occured_at").join(et, "event_type_id")
-    subj = subjects.select(
-        F.col("id").alias("subject_id"),
-        F.col("uuid").alias("subject_uuid_bin"),
-        F.col("friendly_name").alias("subject_friendly_name"),
-    )
+    event = events.join(event_types.select(F.col("id").alias("event_type_id"), F.col("key").alias("event_type")), "event_type_id")
     return (
-        roles.select(F.col("event_id").alias("wh_event_id"), "subject_id", "role_type_id")
-        .join(rt, "role_type_id")
-        .join(ev, "wh_event_id")
-        .join(subj, "subject_id")
-        .select("wh_event_id", "event_type", "occured_at", "role_type", "subject_id", "subject_uuid_bin",
-                "subject_friendly_name")
+        roles.select("event_id", "role_type_id", F.col("subject_id").alias("_subject"))
+        .join(role_types.select(F.col("id").alias("role_type_id"), F.col("key").alias("role_type")), "role_type_id")
+        .join(event.withColumnRenamed("id", "event_id"), "event_id")
+        .join(subjects.withColumnRenamed("id", "_subject"), "_subject")
+        .select(*SOURCE_SCHEMAS["flat_events"].fieldNames())
     )
 
 

@@ -184,6 +184,7 @@ def attach_stock_plates(rows: DataFrame, samples: DataFrame, stock: DataFrame) -
     sr = stock.select(
         F.col("id_sample_tmp").alias("_ssid"),
         "id_stock_resource_tmp",
+        F.col("id_study_tmp").alias("submitted_study_tmp"),
         F.col("labware_human_barcode").alias("stock_plate_barcode"),
     )
     j = rows.join(s, rows["id_sample_tmp"] == s["_sid"], "left")

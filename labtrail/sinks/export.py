@@ -9,6 +9,23 @@ from pyspark.sql import types as T
 from labtrail.sinks.snapshots import SnapshotStore
 
 
+# Delimited text that keeps blanks, quotes and line breaks; a quoted empty field is an empty text, an unquoted one NULL.
+CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "quoteAll": "false", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The reader would turn a quoted empty field into NULL, so it is read as a marker first.
+EMPTY_MARK = "\u0001"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY_MARK, "multiLine": "true"}
+
+
+def read_csv_texts(rows: DataFrame) -> DataFrame:
+    """Rows read with ``CSV_READ_OPTIONS``, with the marks of empty texts taken out."""
+    return rows.select(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in rows.schema.fields
+    ])
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column rendered as text; timestamps as ``yyyy-MM-dd HH:mm:ss`` plus ``.ffffff`` when not whole."""
     cols: list[Column] = []
@@ -39,10 +56,7 @@ def export_csv(store: SnapshotStore, name: str, df: DataFrame, single_file: bool
     text = as_text(df)
     if single_file:
         text = text.repartition(1)
-    options = {"header": "true", "nullValue": "", "emptyValue": '""', "quoteAll": "false",
-               "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
-    version, path = store.write_version(name, text, fmt="csv", options=options)
+    version, path = store.write_version(name, text, fmt="csv", options=CSV_OPTIONS)
     store.publish(name, version, path, None, fmt="csv")
     return path
 
@@ -53,14 +67,4 @@ def read_export(store: SnapshotStore, name: str, columns: list[str]) -> DataFram
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     if entry is None:
         return store.spark.createDataFrame([], schema)
-    # A quoted empty field is read as a marker first: the reader would otherwise
-    # turn it into NULL, like the unquoted empty field that stands for NULL.
-    marker = "\u0001"
-    raw = (
-        store.spark.read.schema(schema)
-        .option("header", "true").option("multiLine", "true").option("escape", '"')
-        .option("nullValue", "").option("emptyValue", marker)
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .csv(entry["path"])
-    )
-    return raw.select(*[F.when(F.col(c) == marker, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
+    return read_csv_texts(store.spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(entry["path"]))

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtrail.sources.schemas import SOURCE_SCHEMAS
+from labtrail.sources.schemas import HISTORY_SCHEMAS, SOURCE_SCHEMAS
+
+ALL_SCHEMAS = SOURCE_SCHEMAS | HISTORY_SCHEMAS
 
 
 class Sources:
@@ -31,14 +33,14 @@ class Sources:
         loc = self.path(name)
         if loc.startswith("table:"):
             return self.spark.table(loc[len("table:"):])
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(loc)
+        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(loc)
 
     def with_location(self, name: str, location: str) -> "Sources":
         """The same sources with table ``name`` read from ``location`` instead."""
         return Sources(self.spark, self.root, {**self.locations, name: location})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in ALL_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

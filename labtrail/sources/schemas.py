@@ -71,6 +71,19 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# What the nightly refreshes have logged and written so far; not part of the warehouse or the event log.
+PLATE_STAGES = ("order_made", "working_dilution", "library_start", "library_complete", "sequencing_run_start")
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "refresh_log": _schema(("run_id", _L), ("report", _S), ("as_of", _TS), ("entry", _S), ("logged_at", _TS)),
+    "plate_snapshots": _schema(
+        ("run_id", _L), ("manifest_plate_barcode", _S), ("study_id", _S), ("manifest_created", _TS),
+        ("manifest_uploaded", _TS), ("labware_received", _TS),
+        *[(f"{stage}_{part}", kind) for stage in PLATE_STAGES for part, kind in (("samples", _L), ("first", _TS), ("last", _TS))],
+        ("sequencing_qc_fail_samples", _L), ("sequencing_qc_pass_samples", _L),
+        ("sequencing_qc_complete_first", _TS), ("sequencing_qc_complete_last", _TS),
+    ),
+}
+
 # Key columns of each source; the event log and metadata have none, only exact repeats.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "studies": ("id_study_tmp",),

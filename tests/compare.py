@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "studies", "samples", "stock_resource", "qc_result", "flat_events", "event_metadata", "iseq_runs",
     "iseq_run_lane_metrics", "iseq_run_status", "iseq_flowcell", "iseq_product_metrics", "irods_locations",
+    "refresh_log", "plate_snapshots",
 ]
 
 
