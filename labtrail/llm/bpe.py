@@ -18,7 +18,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from labtrail.llm.text import text_or_empty
+from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 
 # The split of byte-level vocabularies: contractions, then letters, digits or other
 # characters with at most one space before them, then white space.
@@ -167,16 +167,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     ``tokenizer_path`` is a byte-level BPE vocabulary in the ``tokenizers`` JSON
     format, read where the job is started.  Strings of added tokens in a text become
     those tokens; nothing else is added.  A null text counts as empty and has no ids.
+    Repeated rows are encoded alike; an empty table gives an empty result.
     """
     vocabulary = read_vocabulary(docs, tokenizer_path)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_of(vocabulary.value)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [codec.encode(t) for t in batch["text"]]})
+            yield batch[["doc_id", "no_id"]].assign(ids=[codec.encode(t) for t in batch["text"]])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, ids binary")
+    texts = docs.select(*id_columns(id_col), text_or_empty(text_col).alias("text"))
+    return with_null_ids(texts.mapInPandas(encode, "doc_id long, no_id boolean, ids binary"))
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -188,7 +189,8 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             yield batch.assign(text=[None if ids is None else codec.decode(ids) for ids in batch["ids"]])
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, text string")
+    rows = encoded.select(*id_columns("doc_id"), "ids")
+    return with_null_ids(rows.mapInPandas(decode, "doc_id long, no_id boolean, ids binary, text string"))
 
 
 def read_vocabulary(frame: DataFrame, path: str):

@@ -19,6 +19,8 @@ from labtrail.llm.text import broadcast_if_small, text_or_empty
 MASKS = ((0, 1, 4, 6, 7),)
 WINDOW = 13
 MAX_SUBSTITUTIONS = 2
+# Shorter items are ordinary language wherever they stand.
+MIN_WORDS = 3
 
 # Seeds and hits up to these counts are broadcast (about 100 MB); more are shuffled.
 MAX_BROADCAST_ROWS = 3_000_000
@@ -29,15 +31,15 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def spaced_seeds(texts: DataFrame, id_col: str, masks: Sequence[Sequence[int]]) -> DataFrame:
-    """Every mask laid at every position of the array ``words``: id, ``pos``, ``seed``.
+def spaced_seeds(texts: DataFrame, id_col: str, masks: Sequence[Sequence[int]], first: int = 0) -> DataFrame:
+    """Every mask, numbered from ``first``, laid at every position of the array ``words``: id, ``pos``, ``seed``.
 
     Positions are exploded before they are hashed, so that hashing runs in
     generated code and the array is never copied.  A text shorter than a mask has
     none (a filter for that would split every text twice).
     """
     laid = []
-    for n, mask in enumerate(masks):
+    for n, mask in enumerate(masks, first):
         last = F.size("words") - 1 - mask[-1]
         laid.append(
             texts.select(id_col, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("pos"))
@@ -56,29 +58,36 @@ def benchmark_overlaps(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id``, ``item_id``, ``matched_words``, ``doc_word``.
 
     A document holds an item's passage if some ``window`` consecutive words of the
     item occur in it with at most ``max_substitutions`` of them replaced.  An item
-    shorter than the window must occur whole and unchanged; one shorter than the
-    masks is too short to tell from ordinary language and never matches.  One row
+    shorter than the window must occur whole and unchanged; one of fewer than
+    ``min_words`` words never matches.  One row
     per document and item: the most equal words of any alignment, and the position
     of the item's first word in the document's words (negative if the copy starts
     later in the item; the smallest of equally good ones).  Null and empty texts
     match nothing; rows that share an id are one document; null ids are one id.
+    Either table may be empty; then nothing matches.
     """
     items = (
         benchmark.select(F.col(item_col).alias("item_id"), words_of(text_or_empty(item_text_col)).alias("item_words"))
+        .where(F.size("item_words") >= min_words)
         .distinct()
         .checkpoint()
     )
+    # Items too short for the masks are looked for whole, by a mask of their own length.
+    span = max(mask[-1] for mask in masks) + 1
+    short = [r[0] for r in items.where(F.size("item_words") < span).select(F.size("item_words")).distinct().collect()]
+    whole = {n: len(masks) + k for k, n in enumerate(sorted(short))}
+    words = items.withColumnRenamed("item_words", "words")
+    parts = [spaced_seeds(words.where(F.size("words") >= span), "item_id", masks)]
+    parts += [spaced_seeds(words.where(F.size("words") == n), "item_id", [range(n)], k) for n, k in whole.items()]
+    masks = [*masks, *map(range, whole)]
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    item_seeds = (
-        spaced_seeds(items.withColumnRenamed("item_words", "words"), "item_id", masks)
-        .withColumnRenamed("pos", "item_pos")
-        .checkpoint()
-    )
+    item_seeds = reduce(DataFrame.unionByName, parts).withColumnRenamed("pos", "item_pos").checkpoint()
     hits = (
         spaced_seeds(texts.select("doc_id", words_of(F.col("text")).alias("words")), "doc_id", masks)
         .join(broadcast_if_small(item_seeds, MAX_BROADCAST_ROWS), "seed")

@@ -66,10 +66,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if not chunk_dictionary(recipes).where("not verified").isEmpty():
         raise ValueError("two different chunks have the same MD5 digest; recipes can't be compared")
     recipes = recipes.drop("checks")
-    groups = recipes.groupBy("ids", "text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    return recipes.join(groups, ["ids", "text_sha256"]).select(
+    groups = recipes.groupBy("ids").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return recipes.join(groups, "ids").select(
         "doc_id",
         "keep_id",
         "group_size",

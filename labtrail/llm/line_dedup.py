@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,20 +23,42 @@ from labtrail.session import shared_dir
 MIN_CHARS = 20
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Positions in the corpus are doc_id * LINES + line number, as one long.
-LINES = 2**23
-
 # Deleted characters whose keys are built at a time.
 KEYS_AT_ONCE = 500_000
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
+@dataclass(frozen=True)
+class Positions:
+    """A line's place in the corpus as one number: doc_id * ``lines`` + line number, of SQL type ``kind``."""
+
+    lines: int
+    kind: str
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> Positions:
+        """Wide enough for the longest document and all ids: a long if it can hold them, else a decimal."""
+        breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+        most, low, high = docs.agg(F.max(breaks), F.min("doc_id"), F.max("doc_id")).first()
+        lines = (most or 0) + 1
+        fits = (max(abs(low or 0), abs(high or 0)) + 1) * lines < 2**63
+        return cls(lines, "long" if fits else "decimal(38,0)")
+
+    def pack(self, doc_id: str, line_no: str) -> Column:
+        return (F.col(doc_id).cast(self.kind) * F.lit(self.lines) + F.col(line_no)).cast(self.kind)
+
+    def unpack(self, at: str) -> tuple[Column, Column]:
+        """The document and the line number."""
+        line_no = F.expr(f"pmod({at}, {self.lines})")
+        return F.expr(f"({at} - pmod({at}, {self.lines})) div {self.lines}").cast("long"), line_no.cast("int")
+
+
+def lines_of(docs: DataFrame, min_chars: int, positions: Positions) -> DataFrame:
     """``at`` (position in the corpus), ``id`` (digest) and ``line`` of every line but short blank ones."""
     return (
         docs.where("doc_id is not null")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where((F.length("line") >= min_chars) | F.col("line").rlike(r"(?U)\S"))
-        .select((F.col("doc_id") * LINES + F.col("line_no")).alias("at"), F.unhex(F.md5("line")).alias("id"), "line")
+        .select(positions.pack("doc_id", "line_no").alias("at"), F.unhex(F.md5("line")).alias("id"), "line")
     )
 
 
@@ -133,7 +156,7 @@ def _deletion_keys(line: str, segments: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.repeat(np.array([0, 1, 2], np.int32), [len(replaced), len(whole), len(shorter)])
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, positions: Positions, min_chars: int = MIN_CHARS) -> DataFrame:
     """Lines with an earlier equal or nearly equal one: ``at``, ``earlier``.
 
     ``docs`` has ``doc_id`` and ``text``.  Both columns are positions in the corpus.
@@ -141,7 +164,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     if min_chars < 3:
         raise ValueError("min_chars must be 3 or more")
-    lines = lines_of(docs, min_chars)
+    lines = lines_of(docs, min_chars, positions)
     # Written as a table: it takes half the space of a checkpoint.
     path = shared_dir(docs.sparkSession, f"lines-{uuid.uuid4().hex}")
     with_segment_keys(lines, min_chars).groupBy("id", "keys").agg(F.min("at").alias("at"), F.count("*").alias("copies")).write.parquet(path)
@@ -151,7 +174,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     near = keys.join(shared, "key", "left_semi").groupBy("at").agg(F.expr("bit_or(shiftleft(1, segment))").alias("segments"))
     candidates = lines.select("at", "line").join(broadcast_if_small(near.checkpoint(), MAX_BROADCAST_ROWS), "at").checkpoint()
 
-    variants = candidates.mapInPandas(deletion_neighbourhood, "key long, part int, at long")
+    variants = candidates.mapInPandas(deletion_neighbourhood, f"key long, part int, at {positions.kind}")
     # The lines are distinct, so those with the same key differ in one character or its
     # place: however often a line repeats, a key has few rows.
     same_key = Window.partitionBy("key")
@@ -193,14 +216,16 @@ def drop_repeated_lines(
     deleted or replaced character and both have ``min_chars`` characters.  Blank
     lines with fewer characters stay.  Of the others the earliest stays,
     by document id and place in the text; a line also goes if the earlier one goes
-    itself.  Ids must lie within 2**40 of zero, else the job fails.  ``dropped`` lists the numbers of the dropped lines, from 0.  A null text
+    itself.  ``dropped`` lists the numbers of the dropped lines, from 0.  A null text
     counts as empty.  Documents with a null id are returned unchanged; rows that
     share an id should be made distinct first, since they lose the same lines.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+    positions = Positions.of(texts)
+    of, line_no = positions.unpack("at")
     dropped = (
-        repeated_lines(texts, min_chars)
-        .select(F.shiftright("at", 23).alias("of"), F.pmod("at", F.lit(LINES)).cast("int").alias("line_no"))
+        repeated_lines(texts, positions, min_chars)
+        .select(of.alias("of"), line_no.alias("line_no"))
         .groupBy("of")
         .agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     )

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from labtrail.llm.components import connected_components
+from labtrail.llm.text import id_columns, with_null_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -123,9 +124,10 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 else:
                     ids.append(None)
                     sketches.append(None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": ids, "sketch": sketches})
+            yield batch[["doc_id", "no_id"]].assign(n_shingles=sizes, set_id=ids, sketch=sketches)
 
-    return docs.mapInPandas(sketch, "doc_id long, n_shingles long, set_id binary, sketch binary")
+    rows = docs.select(*id_columns("doc_id"), "text")
+    return with_null_ids(rows.mapInPandas(sketch, "doc_id long, no_id boolean, n_shingles long, set_id binary, sketch binary"))
 
 
 def block_links(threshold: int, shingle_words: int):
@@ -220,7 +222,7 @@ def near_duplicates(
     # Copies hang on the first document of their set; links join those documents.
     joined = connected_components(links)
     return (
-        sketched.select("doc_id", "n_shingles", "set_id")
+        sketched.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id"))
         .join(sets, "set_id", "left")
         .join(joined, F.col("first_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

@@ -18,8 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from labtrail.llm.labelled import labelled_sample
-from labtrail.llm.text import text_or_empty
+from labtrail.llm.labelled import fit_logistic, labelled_sample, logistic
+from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 
 # Most documents in each of the positive and the unlabelled sample.
 MAX_SAMPLE = 10_000
@@ -110,34 +110,58 @@ def describe(docs: DataFrame, extra: str = "") -> DataFrame:
     return docs.select(*keep, "text").mapInPandas(rows, f"doc_id long, {extra + ' int, ' if extra else ''}x array<double>")
 
 
+def estimate_prior(good: np.ndarray, unknown: np.ndarray) -> float:
+    """The share of good text in the unlabelled sample, at most 0.98.
+
+    Half of both samples trains a classifier that tells trusted from unlabelled text; the
+    other half is ranked by it.  However the ranking is cut, the unlabelled text above the
+    cut holds at least the good share of it, so the least ratio of the two parts above a
+    cut bounds the share from above, and it is close where only good text is left.
+    """
+    mean, spread = unknown.mean(axis=0), unknown.std(axis=0) + 1e-6
+    p, u = (expand(np.clip((x - mean) / spread, -6, 6)) for x in (good, unknown))
+    x, y = np.concatenate((p[::2], u[::2])), np.repeat([1, 0], [len(p[::2]), len(u[::2])])
+    w = fit_logistic(x, y)
+    held_p, held_u = (x[1::2] if len(x) > 1 else x for x in (p, u))
+    sp, su = np.sort(logistic(held_p, w)), np.sort(logistic(held_u, w))
+    cuts = np.unique(sp)
+    above_p = 1 - np.searchsorted(sp, cuts) / len(sp)
+    above_u = 1 - np.searchsorted(su, cuts) / len(su)
+    # A cut with few texts above it says little: two standard errors are added to each part.
+    slack = np.sqrt(1 / len(sp)) + np.sqrt(1 / len(su))
+    bound = (above_u + slack) / above_p
+    best = int(np.argmin(bound))
+    return float(np.clip(above_u[best] / above_p[best], 0.02, 0.98))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, target: str = "quality", max_sample: int = MAX_SAMPLE) -> QualityModel | None:
     """Learn from trusted good documents and unlabelled ones, at most ``max_sample`` each.
 
     ``labels`` holds only rows that may be learned from.  Those with ``target`` 1 are
-    the trusted documents; the class prior is estimated as their share of the labels.
-    The unlabelled sample is drawn from all documents by a hash of the id.  Without
-    trusted documents there is no model.
+    the trusted documents; labels of bad text are never used.  The unlabelled sample is
+    drawn from all documents by a hash of the id, and the share of good text in it is
+    estimated from the two samples.  Without trusted documents there is no model.
     """
-    share = labels.where(F.col(target).isin(0, 1)).agg(F.avg(target)).first()[0]
-    if not share:
-        return None
     good = describe(labelled_sample(docs, labels.where(F.col(target) == 1), target, max_sample)).collect()
+    if not good:
+        return None
     ids = docs.select("doc_id", F.lit(1).alias("any")).where("doc_id is not null")
     unknown = describe(labelled_sample(docs, ids, "any", max_sample)).collect()
-    prior = min(float(share), 0.98)
-    return fit_positive_unlabelled(np.array([r["x"] for r in good]), np.array([r["x"] for r in unknown]), prior)
+    trusted, other = (np.array([r["x"] for r in rows]) for rows in (good, unknown))
+    return fit_positive_unlabelled(trusted, other, estimate_prior(trusted, other))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document.
 
-    A null text is scored as an empty one.  Without a model every score is 0.5.
+    A null text is scored as an empty one, and repeated rows alike.  Without a model
+    every score is 0.5.  An empty table gives an empty result.
     """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = np.array([features(t) for t in batch["text"]]).reshape(len(batch), -1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(x) if model and len(batch) else 0.5})
+            yield batch[["doc_id", "no_id"]].assign(score=model.score(x) if model and len(batch) else 0.5)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInPandas(score, "doc_id long, score double")
+    texts = docs.select(*id_columns(id_col), text_or_empty(text_col).alias("text"))
+    return with_null_ids(texts.mapInPandas(score, "doc_id long, no_id boolean, score double"))

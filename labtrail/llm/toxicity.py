@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from labtrail.llm.automaton import Lexicon, Term
 from labtrail.llm.labelled import fit_logistic, labelled_sample, logistic
-from labtrail.llm.text import text_or_empty
+from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 
 # Labelled documents that a lexicon is learned from.
 MAX_LABELLED = 20_000
@@ -99,8 +99,11 @@ def find_terms(automaton: Lexicon, texts: list[str]) -> list[list[tuple[int, int
 
 
 def spellings(text: str) -> set[str]:
-    """The stems of every word of the text, and every whole word with a full stop behind it."""
-    words = {w for w in WORD.findall(text.lower()) if len(w) >= MIN_STEM}
+    """The stems of every word of the text, and every whole word with a full stop behind it.
+
+    Words shorter than a stem only count as a whole.
+    """
+    words = set(WORD.findall(text.lower()))
     return {w[:n] for w in words for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)} | {w + "." for w in words}
 
 
@@ -150,6 +153,8 @@ def learn_lexicon(sample: DataFrame) -> list[Term]:
         longer.setdefault(text[:-1], text)
     terms: dict[Term, int] = {}
     for text in toxic:
+        if text.endswith(".") and len(text) <= MIN_STEM:
+            terms[Term(text[:-1])] = toxic[text]
         if text.endswith(".") or text[:-1] in toxic:
             continue
         while True:
@@ -236,7 +241,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             texts = list(batch["text"])
             found = find_terms(model.automaton, texts) if model.automaton else [[]] * len(texts)
             names = [sorted({model.automaton.terms[t].text for t, _, _ in hits}) for hits in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(found, texts), "terms": names})
+            yield batch[["doc_id", "no_id"]].assign(score=model.score(found, texts), terms=names)
+
+    texts = docs.select(*id_columns(id_col), text_or_empty(text_col).alias("text"))
+    return with_null_ids(texts.mapInPandas(score, "doc_id long, no_id boolean, score double, terms array<string>"))
+
+
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The score of a text column, for filtering rows in the pass that scores them."""
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            texts = list(batch)
+            found = find_terms(model.automaton, texts) if model.automaton else [[]] * len(texts)
+            yield pd.Series(model.score(found, texts), dtype=float)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInPandas(score, "doc_id long, score double, terms array<string>")
+    return score(F.coalesce(text, F.lit("")))
