@@ -2,8 +2,9 @@
 
 For each id, the ids that last followed the same two ids (order 2) and the same one
 (order 1) are predictions; how often each has been right so far mixes them with the
-order-0 distribution of the vocabulary.  The mixture drives a range coder.  All
-models start anew in every block, so blocks are decoded independently.
+ids counted in the block (order 0).  An id that is new to the block is coded by the
+vocabulary's fixed distribution.  The mixture drives a range coder.  All models start
+anew in every block, so blocks are decoded independently.
 
 Blocks are coded in lockstep: one step codes the next id of every block, as array
 operations over blocks.
@@ -20,6 +21,11 @@ TABLE_1, TABLE_2 = 2048, 4096
 RATE = 4  # an estimate moves by 1/16 of its error
 LOWEST, HIGHEST = 64, 64_000
 NO_ID = (1 << ID_BITS) - 1
+# Places for the ids that are counted in a block, in GROUPS groups of GROUPS; ids that share one push each other out.
+GROUPS = 64
+SLOTS = GROUPS * GROUPS
+# Row k is 1 behind place k.
+BEHIND = np.triu(np.ones((GROUPS, GROUPS), np.int16), 1)
 
 
 def id_distribution(vocabulary: int) -> np.ndarray:
@@ -67,6 +73,51 @@ class Model:
         self.last[:k] = ids
 
 
+class Counts:
+    """How often each id was coded at order 0 so far, for all blocks; a new id gets the weight of those seen.
+
+    ``groups`` and ``places`` hold running sums, over the groups and over the places of
+    each group, so a share is found by one look at each, and a sum by one comparison with each.
+    """
+
+    def __init__(self, blocks: int):
+        self.owner = np.full((blocks, SLOTS), -1, np.int32)
+        self.count = np.zeros((blocks, SLOTS), np.int16)
+        self.groups = np.zeros((blocks, GROUPS), np.int16)
+        self.places = np.zeros((blocks * GROUPS, GROUPS), np.int16)
+        self.seen, self.kinds = np.zeros(blocks, np.int64), np.ones(blocks, np.int64)
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        return self.seen[rows] + self.kinds[rows]
+
+    def find(self, rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which ids are known, and the start and share of each in ``total``."""
+        slot = ids % SLOTS
+        known = self.owner[rows, slot] == ids
+        group, place = slot // GROUPS, slot % GROUPS
+        start = self.groups[rows, group] + self.places[rows * GROUPS + group, place]
+        return known, np.where(known, start, self.seen[rows]), np.where(known, self.count[rows, slot], self.kinds[rows])
+
+    def look_up(self, rows: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """The ids whose shares hold ``value``; NO_ID for new ones."""
+        new = value >= self.seen[rows]
+        value = value.astype(np.int16)
+        group = np.count_nonzero(self.groups[rows] <= value[:, None], axis=1) - 1
+        value -= self.groups[rows, group]
+        place = np.count_nonzero(self.places[rows * GROUPS + group] <= value[:, None], axis=1) - 1
+        return np.where(new, NO_ID, self.owner[rows, group * GROUPS + place])
+
+    def add(self, rows: np.ndarray, ids: np.ndarray) -> None:
+        slot = ids % SLOTS
+        self.kinds[rows] += self.owner[rows, slot] != ids
+        self.owner[rows, slot] = ids
+        self.count[rows, slot] += 1
+        self.seen[rows] += 1
+        group, place = slot // GROUPS, slot % GROUPS
+        self.groups[rows] += BEHIND[group]
+        self.places[rows * GROUPS + group] += BEHIND[place]
+
+
 def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[bytes]:
     """Code each array of ids; ``decode_blocks`` needs their lengths."""
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
@@ -76,12 +127,11 @@ def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[by
     for k, i in enumerate(order):
         ids[: length[k], k] = blocks[i]
     active = np.searchsorted(-length, -np.arange(steps), "left")  # blocks longer than each step
-    model = Model(count)
+    model, counts = Model(count), Counts(count)
     low, width = np.zeros(count, U), np.full(count, np.iinfo(U).max, U)
     words, used = np.zeros((count, 3 * steps + 8), np.uint16), np.zeros(count, np.int64)
 
-    def narrow(rows, start, share, bits):
-        unit = width[rows] >> U(bits)
+    def narrow(rows, start, share, unit):
         low[rows] += start.astype(U) * unit
         width[rows] = share.astype(U) * unit
         while len(rows):
@@ -103,10 +153,14 @@ def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[by
         is_1 = (now == id_1) & ~is_2
         start = np.where(is_2, 0, np.where(is_1, share_2, share_2 + share_1))
         share = np.where(is_2, share_2, np.where(is_1, share_1, (1 << MIX_BITS) - share_1 - share_2))
-        narrow(model.row[:k], start, share, MIX_BITS)
+        narrow(model.row[:k], start, share, width[:k] >> U(MIX_BITS))
         other = np.flatnonzero(~(is_1 | is_2))
-        first = distribution[now[other]]
-        narrow(other, first, distribution[now[other] + 1] - first, ID_BITS)
+        known, start, share = counts.find(other, now[other])
+        narrow(other, start, share, width[other] // counts.total(other).astype(U))
+        new = other[~known]
+        first = distribution[now[new]]
+        narrow(new, first, distribution[now[new] + 1] - first, width[new] >> U(ID_BITS))
+        counts.add(other, now[other])
         model.learn(k, now)
     for _ in range(4):
         words[np.arange(count), used] = low >> U(48)
@@ -126,15 +180,14 @@ def decode_blocks(coded: list[bytes], lengths: list[int], distribution: np.ndarr
     for k, i in enumerate(order):
         words[k, : len(coded[i]) // 2] = np.frombuffer(coded[i], "<u2")
     active = np.searchsorted(-length, -np.arange(steps), "left")
-    model = Model(count)
+    model, counts = Model(count), Counts(count)
     low, width = np.zeros(count, U), np.full(count, np.iinfo(U).max, U)
     code, used = np.zeros(count, U), np.full(count, 4)
     for k in range(4):
         code = code << U(16) | words[:, k]
     ids = np.zeros((steps, count), np.int64)
 
-    def narrow(rows, start, share, bits):
-        unit = width[rows] >> U(bits)
+    def narrow(rows, start, share, unit):
         low[rows] += start.astype(U) * unit
         width[rows] = share.astype(U) * unit
         while len(rows):
@@ -156,13 +209,20 @@ def decode_blocks(coded: list[bytes], lengths: list[int], distribution: np.ndarr
         is_1 = (value < share_2 + share_1) & ~is_2
         start = np.where(is_2, 0, np.where(is_1, share_2, share_2 + share_1))
         share = np.where(is_2, share_2, np.where(is_1, share_1, (1 << MIX_BITS) - share_1 - share_2))
-        narrow(model.row[:k], start, share, MIX_BITS)
+        narrow(model.row[:k], start, share, width[:k] >> U(MIX_BITS))
         now = np.where(is_2, id_2, id_1)
         other = np.flatnonzero(~(is_1 | is_2))
-        value = (code[other] - low[other]) // (width[other] >> U(ID_BITS))
-        now[other] = np.searchsorted(distribution, value, "right") - 1
-        first = distribution[now[other]]
-        narrow(other, first, distribution[now[other] + 1] - first, ID_BITS)
+        unit = width[other] // counts.total(other).astype(U)
+        found = counts.look_up(other, ((code[other] - low[other]) // unit).astype(np.int64))
+        _, start, share = counts.find(other, found)
+        narrow(other, start, share, unit)
+        new = other[found == NO_ID]
+        value = (code[new] - low[new]) // (width[new] >> U(ID_BITS))
+        found[found == NO_ID] = ids_new = np.searchsorted(distribution, value, "right") - 1
+        first = distribution[ids_new]
+        narrow(new, first, distribution[ids_new + 1] - first, width[new] >> U(ID_BITS))
+        now[other] = found
+        counts.add(other, found)
         ids[step, :k] = now
         model.learn(k, now)
     out: list[np.ndarray] = [np.empty(0, np.int64)] * count

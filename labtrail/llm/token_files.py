@@ -2,7 +2,8 @@
 
 A file is a Parquet file of blocks.  A block holds up to ``BLOCK_IDS`` ids of
 consecutive documents, coded on their own, so that a damaged block costs only its
-own ids and any block can be read without the others.
+own ids and any block can be read without the others.  A document longer than a
+block has its blocks to itself.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from labtrail.llm.bpe import PartEncoder, read_vocabulary
 from labtrail.llm.range_coder import decode_blocks, encode_blocks, id_distribution
-from labtrail.llm.text import text_or_empty
+from labtrail.llm.text import id_columns, text_or_empty
 
 END_ID = 0
 BLOCK_IDS = 4096
@@ -48,7 +49,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     """Encode every document, end it with id 0 and write all ids to a new folder ``path``.
 
     Null texts count as empty and have only the end id.  Documents come in ascending
-    order of their ids, null ids first; equal ids follow in any order.
+    order of their ids, null ids first; equal ids follow in any order.  An empty table
+    gives a folder without documents.
     """
     vocabulary = read_vocabulary(docs, tokenizer_path)
 
@@ -77,17 +79,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, no_id, text in zip(batch["doc_id"], batch["no_id"], batch["text"]):
                 doc = np.append(np.frombuffer(encoder.encode(text), "<u4"), np.uint32(END_ID))
                 parts = -(-len(doc) // BLOCK_IDS)
                 for part in range(parts):
                     piece = doc[part * BLOCK_IDS : (part + 1) * BLOCK_IDS]
-                    if filled + len(piece) > BLOCK_IDS:
+                    if filled and (parts > 1 or filled + len(piece) > BLOCK_IDS):
                         ready.append((entries, np.concatenate(ids)))
                         entries, ids, filled = [], [], 0
-                    entries.append((doc_no, start, None if pd.isna(doc_id) else int(doc_id), part, parts, len(piece)))
+                    entries.append((doc_no, start, None if no_id else int(doc_id), part, parts, len(piece)))
                     ids.append(piece)
-                    filled += len(piece)
+                    filled += len(piece) if parts == 1 else BLOCK_IDS
                 doc_no, start = doc_no + 1, start + len(doc)
                 if len(ready) >= LANES:
                     yield blocks()
@@ -97,8 +99,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
         if ready:
             yield blocks()
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInPandas(encode, BLOCKS).write.parquet(path)
+    texts = docs.select(*id_columns(id_col), text_or_empty(text_col).alias("text"))
+    order = [F.desc("no_id"), "doc_id"]
+    texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(encode, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -126,21 +129,23 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         out.append((file, e["doc_no"], e["start"], e["doc_id"], e["part"], e["parts"], e["n"], data[4 * at : 4 * (at + e["n"])]))
                         at += e["n"]
                 frame = pd.DataFrame(out, columns=["file", "doc_no", "start", "doc_id", "part", "parts", "n", "ids"])
-                yield frame.astype({"doc_id": "Int64"})
+                yield frame.assign(doc_id=pd.array([e[3] for e in out], "Int64"))
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row for each file: where its first document starts in the corpus.
     files = blocks.groupBy("file").agg(F.sum("n_ids").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    pieces = blocks.mapInPandas(decode, f"file int, {ENTRY}, ids binary")
-    whole = pieces.where("parts = 1").select("file", "start", "doc_id", "ids")
+    of_parts = F.col("entries")[0]["parts"] > 1
+    pieces = f"file int, {ENTRY}, ids binary"
+    whole = blocks.where(~of_parts).mapInPandas(decode, pieces).select("file", "start", "doc_id", "ids")
     # Only documents longer than a block are put together from their parts.
     joined = (
-        pieces.where("parts > 1")
+        blocks.where(of_parts)
+        .mapInPandas(decode, pieces)
         .groupBy("file", "doc_no", "start", "doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("p"))
-        .select("file", "start", "doc_id", F.aggregate("p.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"))
+        .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY part)").alias("ids"))
+        .select("file", "start", "doc_id", "ids")
     )
     return (
         whole.unionByName(joined)

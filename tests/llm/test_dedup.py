@@ -17,13 +17,13 @@ def words(rng, n):
     return [rng.choice(WORDS) for _ in range(n)]
 
 
-def rows(df):
+def rows_of(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
 def test_equal_texts_keep_the_largest_id(docs):
     long = "A sentence that is repeated. " * 2_000
-    got = rows(exact_duplicates(docs([(1, "Abc é"), (2, "aBC é"), (3, "abc É"), (4, None), (5, ""), (6, long), (9, long.upper())])))
+    got = rows_of(exact_duplicates(docs([(1, "Abc é"), (2, "aBC é"), (3, "abc É"), (4, None), (5, ""), (6, long), (9, long.upper())])))
     assert {i: (r["keep_id"], r["group_size"], r["kept"]) for i, r in got.items()} == {
         1: (2, 2, False), 2: (2, 2, True), 3: (3, 1, True), 4: (5, 2, False), 5: (5, 2, True), 6: (9, 2, False), 9: (9, 2, True),
     }
@@ -44,6 +44,26 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)}
 
 
+def test_equal_texts_equal_brute_force(docs):
+    """Random letters, cases and accents, short and long, against plain grouping."""
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("aAbÉé\n", k=rng.randint(0, 3))) * rng.choice([1, 1, 3_000]) for _ in range(300)] + [None]
+    lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
+    groups = {}
+    for i, t in enumerate(texts):
+        groups.setdefault((t or "").translate(lower), []).append(i)
+    got = rows_of(exact_duplicates(docs(list(enumerate(texts)))))
+    for key, members in groups.items():
+        for i in members:
+            assert (got[i]["keep_id"], got[i]["group_size"], got[i]["kept"]) == (max(members), len(members), i == max(members))
+
+
+def test_rows_without_an_id_join_no_group_of_near_duplicates(docs):
+    big = 2**60 + 1
+    got = near_duplicates(docs([(None, "one two three"), (big, "one two three"), (big + 2, "one two three")])).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (big, big, True), (big + 2, big, False)]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rng = random.Random(5)
     texts = []
@@ -65,7 +85,7 @@ def test_near_duplicates_equal_brute_force(docs):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    got = rows(near_duplicates(docs(list(enumerate(texts)))))
+    got = rows_of(near_duplicates(docs(list(enumerate(texts)))))
     assert [got[i]["component_id"] for i in range(len(texts))] == component
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
@@ -92,7 +112,7 @@ def test_equal_lines_and_long_ones_one_edit_apart_go(docs):
         3: f"{line[:-1]}\n{line.replace('third', 'tXird')}\n{line.replace('third', 'tXiXd')}",
         4: None,
     }
-    got = rows(drop_repeated_lines(docs(list(texts.items()))))
+    got = rows_of(drop_repeated_lines(docs(list(texts.items()))))
     # The last line of document 3 is one edit from the line before it, which goes as well.
     assert {i: r["dropped"] for i, r in got.items()} == {1: [2], 2: [0, 1], 3: [0, 1, 2], 4: []}
     assert got[2]["text"] == "An entirely different sentence stands here."
@@ -100,10 +120,19 @@ def test_equal_lines_and_long_ones_one_edit_apart_go(docs):
 
 def test_short_lines_go_only_if_equal_and_blank_ones_stay(docs):
     texts = ["Share this\n\n1.\n \nx\n\u00a0", "Share thin\n\n2.\n \nx\nShare this\n\u00a0", "1.\nab\nabc\n\nx\nab"]
-    got = rows(drop_repeated_lines(docs(list(enumerate(texts)))))
+    got = rows_of(drop_repeated_lines(docs(list(enumerate(texts)))))
     assert {i: r["dropped"] for i, r in got.items()} == {0: [], 1: [4, 5], 2: [0, 4, 5]}
 
 
+def test_lines_of_documents_with_very_large_ids_and_many_lines(docs):
+    line = "The committee met on the third day of spring."
+    rows = [(2**62, f"x{line}\n{line}"), (2**62 + 1, f"a\n{line}"), (-(2**62), line), (None, line)]
+    got = rows_of(drop_repeated_lines(docs(rows)))
+    assert {i: r["dropped"] for i, r in got.items()} == {-(2**62): [], 2**62: [0, 1], 2**62 + 1: [1], None: []}
+    many = rows_of(drop_repeated_lines(docs([(1, "\n" * 9_000_000 + line), (2, "first\nsecond")])))
+    assert many[2]["dropped"] == [] and many[1]["dropped"] == []
+
+
 def test_every_line_one_edit_from_an_earlier_one_goes(docs):
     """Random edits of made-up lines against a plain comparison of all pairs."""
     rng = random.Random(7)

@@ -78,6 +78,65 @@ def test_leaks_survive_replaced_words(spark, docs):
     assert got == [(1, 1, 18, 30), (2, 1, 13, -5)]
 
 
+def test_leaks_equal_brute_force(spark, docs):
+    """Random passages of made-up words, some replaced, against a comparison of every alignment."""
+    rng = random.Random(12)
+    words = [f"w{k}" for k in range(40)]
+    items = [[rng.choice(words) for _ in range(n)] for n in (1, 2, 3, 4, 6, 7, 8, 10, 12, 13, 16, 25, 40)]
+    texts = []
+    for _ in range(120):
+        text = [rng.choice(words) for _ in range(rng.randint(0, 20))]
+        item = rng.choice(items)
+        cut = rng.randint(0, len(item) // 2)
+        text[len(text) // 2 : 0] = [w if rng.random() > 0.06 else "other" for w in item[cut:]]
+        texts.append(text)
+
+    def leaks(item, text):
+        n, allowed = (WINDOW, MAX_SUBSTITUTIONS) if len(item) >= WINDOW else (len(item), 0)
+        return n >= 3 and any(
+            sum(x != y for x, y in zip(item[i : i + n], text[j : j + n])) <= allowed
+            for i in range(len(item) - n + 1) for j in range(len(text) - n + 1))
+
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if leaks(item, t)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = benchmark_overlaps(docs([(d, " ".join(t)) for d, t in enumerate(texts)]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == expected and len(expected) > 30
+
+
+def test_rules_equal_brute_force(spark):
+    """Made-up addresses against a plain search for the longest rule that fits."""
+    rng = random.Random(13)
+    hosts = ["example.org", "a.example.org", "xexample.org", "org", "Bad.net", "q.bad.net", "c.com"]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(['', '/', '/es', '/es/', '/es/1?x', '#f', '?/es/'])}" for _ in range(80)] + ["", "x://", "//a"]
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in filter_urls(spark.createDataFrame([(k, u, None) for k, u in enumerate(urls)], "page_id long, url string, html string"), RULES).collect()}
+    for k, url in enumerate(urls):
+        rest = url.partition("://")[2]
+        end = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fits = [r for r in RULES if f".{host}".endswith("." + r.host) and path.startswith(r.path)]
+        best = max(fits, key=lambda r: (len(r.host), len(r.path)), default=None)
+        assert got[k] == ((best.host + best.path, best.verdict) if best else (None, "allow")), url
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none = docs([])
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    for result in (benchmark_overlaps(none, benchmark), benchmark_overlaps(docs([(1, "a b c d")]), benchmark.limit(0)), filter_urls(pages, RULES),
+                   score_quality(none, fit_quality(none, labels)), score_toxicity(none, fit_toxicity(none, labels))):
+        assert result.count() == 0
+
+
+def test_short_insults_are_learned_as_whole_words(spark, docs):
+    # An invented insult of three letters.
+    plain = [(k, f"river stone green {k}" + " zug" * (k % 3 == 0)) for k in range(60)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(60)], "doc_id long, toxic int")
+    new = [(2**60 + 1, "green zug"), (None, "green zugs"), (3, "zig green")]
+    score = {r["doc_id"]: r["score"] for r in score_toxicity(docs(new), fit_toxicity(docs(plain), labels)).collect()}
+    assert score[2**60 + 1] > 0.5 > max(score[None], score[3])
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

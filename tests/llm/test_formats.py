@@ -72,6 +72,33 @@ def test_blocks_survive_coding():
     assert len(coded[4]) < 400 and len(coded[5]) < 1_500  # repetition is learned
 
 
+def test_blocks_are_smaller_than_a_general_compressor_makes_them(docs, vocabulary):
+    # Made-up text with a language's uneven word frequencies.
+    rng = np.random.default_rng(6)
+    words = rng.integers(300, 20_000, 3_000)
+    blocks = [words[np.minimum(rng.zipf(1.3, 4_000) - 1, 2_999)] for _ in range(20)]
+    coded = encode_blocks(blocks, id_distribution(50_000))
+    assert sum(map(len, coded)) < 0.9 * sum(len(zlib.compress(b.astype("<u4").tobytes(), 9)) for b in blocks)
+
+
+def test_token_files_keep_large_ids_beside_null_ones_and_empty_tables(spark, docs, scratch, vocabulary):
+    big = 2**60 + 1
+    rows = [(big, "a b"), (None, "c"), (big + 1, None), (-3, "long text " * 9_000)]
+    write_token_files(docs(rows), f"{scratch}/some", vocabulary)
+    got = read_token_files(spark, f"{scratch}/some").orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [None, -3, big, big + 1]
+    assert [r["n_tokens"] for r in got][2:] == [3, 1] and got[1]["n_tokens"] > 18_000
+    write_token_files(docs([]), f"{scratch}/none", vocabulary)
+    assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_encoding_keeps_large_ids_and_empty_tables(docs, vocabulary):
+    big = 2**60 + 1
+    coded = encode_texts(docs([(big, "a"), (None, "b"), (big, "a")]), vocabulary)
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in decode_texts(coded, vocabulary).collect()) == [(0, "b"), (big, "a"), (big, "a")]
+    assert decode_texts(encode_texts(docs([]), vocabulary), vocabulary).count() == 0
+
+
 def test_token_files_read_back_in_order(spark, docs, scratch, vocabulary):
     texts = dict(zip(range(90, 0, -3), odd_texts(30))) | {200: "long text " * 6_000, 100: None}
     path = os.path.join(scratch, "tokens")

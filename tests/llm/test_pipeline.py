@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on made-up documents with repeated and missing ids."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 
@@ -20,3 +22,9 @@ def test_stages_judge_every_row_by_its_own_text(spark, docs, scratch):
     rows = [(None, near), (9, near + " x"), (9, near + " y"), (8, near + " z"), (8, "other text"), (None, "more text")]
     assert kept(pipeline.drop_near_copies, rows) == [(0, "more text"), (8, near + " z"), (8, "other text")]
     assert kept(pipeline.drop_leaks, [(None, item), (None, "a"), (3, item), (3, "b")]) == [(0, "a"), (3, "b")]
+    # Columns of the documents stay, also one that is named like a row number.
+    more = docs([(1, "a"), (2, "a"), (3, "c")]).withColumn("row", F.lit("mine"))
+    for stage in (pipeline.drop_toxic, pipeline.drop_copies, pipeline.drop_near_copies, pipeline.drop_leaks):
+        left = stage(spark, more, scratch)
+        assert left.columns == more.columns and {r["row"] for r in left.collect()} <= {"mine"}
+        assert stage(spark, more.limit(0), scratch).count() == 0
