@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from labtrail.llm.bpe import PartEncoder, read_vocabulary
 from labtrail.llm.range_coder import decode_blocks, encode_blocks, id_distribution
-from labtrail.llm.text import id_columns, text_or_empty
+from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 
 END_ID = 0
 BLOCK_IDS = 4096
 # Blocks that are coded side by side.
 LANES = 1024
 
-# entries: one per document or part of one: its number and start in the file, its id, part, parts and ids.
-ENTRY = "doc_no long, start long, doc_id long, part int, parts int, n int"
+# entries: one per document or part of one: its number and start in the file, its id (or none), part, parts and ids.
+ENTRY = "doc_no long, start long, doc_id long, no_id boolean, part int, parts int, n int"
 BLOCKS = f"file int, vocabulary int, entries array<struct<{ENTRY.replace(' ', ':').replace(',:', ', ')}>>, n_ids int, crc long, data binary"
 
 
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
                     if filled and (parts > 1 or filled + len(piece) > BLOCK_IDS):
                         ready.append((entries, np.concatenate(ids)))
                         entries, ids, filled = [], [], 0
-                    entries.append((doc_no, start, None if no_id else int(doc_id), part, parts, len(piece)))
+                    entries.append((doc_no, start, int(doc_id), bool(no_id), part, parts, len(piece)))
                     ids.append(piece)
                     filled += len(piece) if parts == 1 else BLOCK_IDS
                 doc_no, start = doc_no + 1, start + len(doc)
@@ -126,10 +126,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         raise ValueError(f"a block of file {file} is damaged")
                     at = 0
                     for e in entries:
-                        out.append((file, e["doc_no"], e["start"], e["doc_id"], e["part"], e["parts"], e["n"], data[4 * at : 4 * (at + e["n"])]))
+                        out.append((file, e["doc_no"], e["start"], e["doc_id"], e["no_id"], e["part"], e["parts"], e["n"], data[4 * at : 4 * (at + e["n"])]))
                         at += e["n"]
-                frame = pd.DataFrame(out, columns=["file", "doc_no", "start", "doc_id", "part", "parts", "n", "ids"])
-                yield frame.assign(doc_id=pd.array([e[3] for e in out], "Int64"))
+                yield pd.DataFrame(out, columns=["file", "doc_no", "start", "doc_id", "no_id", "part", "parts", "n", "ids"])
 
     blocks = spark.read.schema(BLOCKS).parquet(path)
     # One row for each file: where its first document starts in the corpus.
@@ -138,17 +137,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     of_parts = F.col("entries")[0]["parts"] > 1
     pieces = f"file int, {ENTRY}, ids binary"
-    whole = blocks.where(~of_parts).mapInPandas(decode, pieces).select("file", "start", "doc_id", "ids")
+    whole = blocks.where(~of_parts).mapInPandas(decode, pieces).select("file", "start", "doc_id", "no_id", "ids")
     # Only documents longer than a block are put together from their parts.
     joined = (
         blocks.where(of_parts)
         .mapInPandas(decode, pieces)
-        .groupBy("file", "doc_no", "start", "doc_id")
+        .groupBy("file", "doc_no", "start", "doc_id", "no_id")
         .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY part)").alias("ids"))
-        .select("file", "start", "doc_id", "ids")
+        .select("file", "start", "doc_id", "no_id", "ids")
     )
     return (
-        whole.unionByName(joined)
+        with_null_ids(whole.unionByName(joined))
         .join(files, "file")
         .select(
             "doc_id",
