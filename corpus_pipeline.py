@@ -23,6 +23,7 @@ from labtrail.session import shared_dir
 TOXIC_FROM = 0.3
 # Numbers of dropped documents that are sent to every executor: 16 bytes each.
 MAX_BROADCAST_ROWS = 3_000_000
+TEXTS_AT_ONCE = 1_000
 
 
 def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -62,8 +63,14 @@ def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped, F.col(row) == F.col("_dropped"), "left_anti").drop(row)
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of so many rows, which bounds what a worker holds at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score, learned from the labelled ones, is below the limit."""
+    _small_batches(spark)
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity_of(F.col("text"), model) < TOXIC_FROM)
 
@@ -77,6 +84,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One of each group of near-duplicates: the one with the smallest id."""
+    _small_batches(spark)
     docs, row = _with_row(docs)
     groups = near_duplicates(docs.select("text", F.col(row).alias("row")), id_col="row").select(F.col("doc_id").alias("row"), "component_id")
     # Only documents that share a component with others take part in the choice.
@@ -96,6 +104,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document (``doc_id``, ``n_tokens``, ``ids``)."""
+    _small_batches(spark)
     return encode_texts(docs, vocabulary_path()).select(
         "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"), "ids"
     )
