@@ -12,7 +12,8 @@ from labtrail.config import DEFAULT_AS_OF, LOOKBACK_YEARS
 from labtrail.operators import events as ev
 from labtrail.operators import lineage as ln
 from labtrail.session import shared_dir
-from labtrail.sinks.snapshots import SnapshotStore
+from labtrail.sinks.keyed import KeyedTable
+from labtrail.sinks.parts import PartStore
 from labtrail.sources.files import Sources, load_sources
 from labtrail.streaming.merge import batch_merger
 from labtrail.streaming.source import event_stream
@@ -50,14 +51,17 @@ def funnel_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def start_plate_funnel(spark: SparkSession, events_path: str, src: Sources, store: SnapshotStore, checkpoint: str,
+def state_table(store: PartStore, name: str = "plate_funnel_state") -> KeyedTable:
+    return KeyedTable(store, name, STATE_SCHEMA, STATE_KEYS)
+
+
+def start_plate_funnel(spark: SparkSession, events_path: str, src: Sources, store: PartStore, checkpoint: str,
                        as_of: datetime = DEFAULT_AS_OF, years: int = LOOKBACK_YEARS,
                        name: str = "plate_funnel_state", max_files_per_trigger: int | None = None):
     """Start the funnel stream; each batch is merged into the (plate, stage, sample) state table."""
     combine = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
                F.max("passed").alias("passed"), F.max("failed").alias("failed")]
-    run = batch_merger(store, name, STATE_SCHEMA, STATE_KEYS, combine,
-                       lambda batch: batch_plate_samples(batch, src, as_of, years))
+    run = batch_merger(state_table(store, name), combine, lambda batch: batch_plate_samples(batch, src, as_of, years))
     return (
         event_stream(spark, events_path, max_files_per_trigger)
         .writeStream.foreachBatch(run)
@@ -75,9 +79,9 @@ def plate_funnel_stream(spark: SparkSession, source_dir: str, as_of: datetime =
 
     base = root or shared_dir(spark, "labtrail", source_namespace(source_dir), "streams",
                               f"plate-funnel-{as_of:%Y%m%dT%H%M%S}")
-    store = SnapshotStore(spark, f"{base}/tables")
+    store = PartStore(spark, f"{base}/tables")
     src = load_sources(spark, source_dir)
     query = start_plate_funnel(spark, f"{source_dir.rstrip('/')}/flat_events.parquet", src, store,
                                f"{base}/checkpoint", as_of, years, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    return funnel_from_state(store.read("plate_funnel_state", STATE_SCHEMA))
+    return funnel_from_state(state_table(store).read())

@@ -5,31 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
 
-from labtrail.sinks.snapshots import SnapshotStore
+from labtrail.sinks.keyed import KeyedTable
 
 
-def merge_into(store: SnapshotStore, name: str, schema: T.StructType, keys: list[str],
-               combine: list[Column], update: DataFrame) -> None:
-    """Merge ``update`` into table ``name`` by ``keys`` with the aggregate ``combine`` and publish it.
+def batch_merger(table: KeyedTable, combine: list[Column], partial: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that reduces each batch with ``partial`` and merges it into ``table``.
 
-    ``combine`` must be idempotent and order-free (``min``, ``max``): then
-    replaying a batch after a failure, or receiving rows late, leaves the
-    same table.  The new version is written completely before it is
-    published, so readers and a restarted stream always see a whole table.
+    A batch rewrites only the buckets its keys fall in, each completely before readers
+    see it, so they and a restarted stream always have whole rows.
     """
-    current = store.read(name, schema)
-    merged = current.unionByName(update.select(*schema.fieldNames())).groupBy(*keys).agg(*combine)
-    version, path = store.write_version(name, merged.select(*schema.fieldNames()))
-    store.publish(name, version, path, None)
-
-
-def batch_merger(store: SnapshotStore, name: str, schema: T.StructType, keys: list[str],
-                 combine: list[Column], partial: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that reduces each batch with ``partial`` and merges it."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_into(store, name, schema, keys, combine, partial(batch))
+        table.combine(partial(batch), combine)
 
     return run

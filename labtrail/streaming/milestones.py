@@ -12,7 +12,8 @@ from labtrail import config as C
 from labtrail.config import DEFAULT_AS_OF, LOOKBACK_YEARS
 from labtrail.operators import events as ev
 from labtrail.session import shared_dir
-from labtrail.sinks.snapshots import SnapshotStore
+from labtrail.sinks.keyed import KeyedTable
+from labtrail.sinks.parts import PartStore
 from labtrail.streaming.merge import batch_merger
 from labtrail.streaming.source import event_stream
 
@@ -29,7 +30,11 @@ def batch_milestones(rows: DataFrame, as_of: datetime, years: int = LOOKBACK_YEA
     return ev.milestones(stage, "subject_id", extra=[F.min("subject_uuid_bin").alias("subject_uuid_bin")])
 
 
-def start_milestones(spark: SparkSession, events_path: str, store: SnapshotStore, checkpoint: str,
+def milestone_table(store: PartStore, name: str = "sample_milestones") -> KeyedTable:
+    return KeyedTable(store, name, MILESTONE_SCHEMA, ["subject_id"])
+
+
+def start_milestones(spark: SparkSession, events_path: str, store: PartStore, checkpoint: str,
                      as_of: datetime = DEFAULT_AS_OF, years: int = LOOKBACK_YEARS,
                      name: str = "sample_milestones", max_files_per_trigger: int | None = None):
     """Start the milestone stream; each batch is min-merged into the keyed table ``name``.
@@ -38,8 +43,7 @@ def start_milestones(spark: SparkSession, events_path: str, store: SnapshotStore
     and a time never moves later, because the merge keeps the minimum.
     """
     combine = [F.min("subject_uuid_bin").alias("subject_uuid_bin")] + [F.min(c).alias(c) for c in STAGE_COLUMNS]
-    run = batch_merger(store, name, MILESTONE_SCHEMA, ["subject_id"], combine,
-                       lambda batch: batch_milestones(batch, as_of, years))
+    run = batch_merger(milestone_table(store, name), combine, lambda batch: batch_milestones(batch, as_of, years))
     return (
         event_stream(spark, events_path, max_files_per_trigger)
         .writeStream.foreachBatch(run)
@@ -57,8 +61,8 @@ def sample_milestones_stream(spark: SparkSession, source_dir: str, as_of: dateti
 
     base = root or shared_dir(spark, "labtrail", source_namespace(source_dir), "streams",
                               f"milestones-{as_of:%Y%m%dT%H%M%S}")
-    store = SnapshotStore(spark, f"{base}/tables")
+    store = PartStore(spark, f"{base}/tables")
     query = start_milestones(spark, f"{source_dir.rstrip('/')}/flat_events.parquet", store, f"{base}/checkpoint",
                              as_of, years, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    return store.read("sample_milestones", MILESTONE_SCHEMA)
+    return milestone_table(store).read()

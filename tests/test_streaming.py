@@ -6,7 +6,7 @@ import pytest
 
 from tables import data_dir
 from labtrail.plans import events, tracking
-from labtrail.sinks.snapshots import SnapshotStore
+from labtrail.sinks.parts import PartStore
 from labtrail.sources.files import load_sources
 from labtrail.streaming import funnel, ingest, milestones
 
@@ -50,24 +50,24 @@ def test_event_ingest_survives_restart_without_double_loading(spark, chunks, scr
 
 def test_milestones_stream_equals_batch_after_restart(spark, chunks, scratch):
     source = os.path.join(scratch, "in")
-    store = SnapshotStore(spark, f"{scratch}/tables")
+    store = PartStore(spark, f"{scratch}/tables")
     _feed(spark, chunks[:1], source)
     milestones.start_milestones(spark, source, store, f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
     _feed(spark, chunks[1:], source)
     milestones.start_milestones(spark, source, store, f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
-    got = store.read("sample_milestones", milestones.MILESTONE_SCHEMA)
+    got = milestones.milestone_table(store).read()
     want = events.sample_milestones(spark, data_dir("sf0.001"))
     assert same(got, want.select(*got.columns))
 
 
 def test_plate_funnel_stream_equals_batch_after_restart(spark, chunks, scratch):
     source = os.path.join(scratch, "in")
-    store = SnapshotStore(spark, f"{scratch}/tables")
+    store = PartStore(spark, f"{scratch}/tables")
     src = load_sources(spark, data_dir("sf0.001"))
     _feed(spark, chunks[:3], source)
     funnel.start_plate_funnel(spark, source, src, store, f"{scratch}/ck", max_files_per_trigger=2).awaitTermination()
     _feed(spark, chunks[3:] + chunks[1:2], source)
     funnel.start_plate_funnel(spark, source, src, store, f"{scratch}/ck", max_files_per_trigger=2).awaitTermination()
-    got = funnel.funnel_from_state(store.read("plate_funnel_state", funnel.STATE_SCHEMA))
+    got = funnel.funnel_from_state(funnel.state_table(store).read())
     want = tracking.plate_stage_funnel(spark, data_dir("sf0.001"))
     assert same(got, want.select(*got.columns))
