@@ -4,9 +4,10 @@ A document's set holds its distinct word shingles.  Its SetSketch has one
 register per hash function: the set's smallest hash on an exponentially spaced
 scale, cut off at both ends, so that sketches of parts merge by maximum and
 similar sets agree in many registers.  Documents that agree in a whole band of
-registers meet in a cluster.  Inside a cluster, the joint likelihood of two
-sketches says which pairs are worth comparing, and only the full sets of
-shingles make a link.
+registers meet in a group.  Inside a group, the joint likelihood of two sketches
+says which pairs are worth comparing, and only the full sets of shingles make a
+link.  Each document meets the first one of its groups before any other, so that
+most groups are settled without comparing every two of their documents.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from labtrail.llm.components import connected_components
-from labtrail.llm.text import id_columns, with_null_ids
+from labtrail.llm.text import broadcast_if_small, id_columns, with_null_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -38,9 +39,14 @@ TOP = 65_534
 
 MAX_WORDS = 200_000
 
-# A block of a cluster holds about so many documents and shingles; a task compares two blocks.
+# A block of a group holds about so many documents and shingles; a task compares two blocks.
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 1_500_000
+# Ids of documents to compare that are sent to every executor: 8 bytes each.
+MAX_BROADCAST_ROWS = 3_000_000
+# A group is a band with its registers' hash; a meeting with the group's first document has no band.
+NO_BAND = -1
+BLOCK = ["band", "key", "lo", "hi"]
 
 _rng = np.random.default_rng(20_240_501)
 MULTIPLIERS = _rng.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -130,11 +136,53 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return with_null_ids(rows.mapInPandas(sketch, "doc_id long, no_id boolean, n_shingles long, set_id binary, sketch binary"))
 
 
+def likely_partners(rows: pd.DataFrame, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of rows and of those partners that may be similar enough, by size and sketch.
+
+    Rows with ``side`` 1 are partners of those with 0; if there are none, every later
+    row is.  Documents of one ``part`` are linked already.  Two documents that
+    share several bands are partners in the first of them alone.
+    """
+    sketches = np.stack([np.frombuffer(s, "<u2") for s in rows["sketch"]])
+    size, part, band = rows["n_shingles"].to_numpy(), rows["part"].to_numpy(), rows["band"].iloc[0]
+    second = rows["side"].to_numpy() == 1
+    two = second.any()
+    # Five standard errors below the threshold: no real pair is left out by its estimate.
+    t = threshold / 100
+    floor = t - 5 * np.sqrt(t * (1 - t) / REGISTERS)
+    for i in np.flatnonzero(~second):
+        # Sizes alone rule out most pairs: the smaller set must hold t of the larger.
+        rest = np.flatnonzero((part != part[i]) & (100 * np.minimum(size, size[i]) >= threshold * np.maximum(size, size[i])))
+        rest = rest[second[rest]] if two else rest[rest > i]
+        if band != NO_BAND and len(rest):
+            shared = (sketches[rest] == sketches[i]).reshape(-1, BANDS, ROWS).all(axis=2)
+            rest = rest[shared.argmax(axis=1) == band]
+        if len(rest):
+            above = (sketches[i] > sketches[rest]).sum(axis=1)
+            below = (sketches[i] < sketches[rest]).sum(axis=1)
+            rest = rest[likely_similarity(above, below, size[i], size[rest]) >= floor]
+            if len(rest):
+                yield i, rest
+
+
+def rows_with_partners(threshold: int):
+    """A function for one or two blocks of a group that keeps the rows with a likely partner."""
+
+    def keep(rows: pd.DataFrame) -> pd.DataFrame:
+        kept = np.zeros(len(rows), bool)
+        for i, rest in likely_partners(rows, threshold):
+            kept[i] = True
+            kept[rest] = True
+        return rows[kept]
+
+    return keep
+
+
 def block_links(threshold: int, shingle_words: int):
-    """A function for the documents of one or two blocks of a cluster that returns links between them.
+    """A function for one or two blocks of a group that returns links between their documents.
 
-    The links connect all documents that any chain of similar pairs inside the
-    given rows connects; redundant ones are left out, so there are fewer than rows.
+    The links connect all parts that any chain of similar pairs inside the given
+    rows connects; redundant ones are left out, so there are fewer than rows.
     """
 
     shingler = Shingler(shingle_words)
@@ -142,30 +190,14 @@ def block_links(threshold: int, shingle_words: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [shingler(t) for t in rows["text"]]
         size = np.array([len(s) for s in sets], np.int64)
-        sketches = np.stack([registers(s) for s in sets])
         ids = rows["doc_id"].to_numpy()
-        second = rows["side"].to_numpy() == 1
-        group = np.arange(len(rows))
-        flat = np.concatenate(sets)
-        codes = np.unique(flat, return_inverse=True)[1].astype(np.int64)
+        group = np.unique(rows["part"].to_numpy(), return_inverse=True)[1]
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
         ends = np.cumsum(size)
         starts = ends - size
         seen = np.zeros(codes.max() + 1, np.int32)
-        # Five standard errors below the threshold: no real pair is left out by its estimate.
-        t = threshold / 100
-        floor = t - 5 * np.sqrt(t * (1 - t) / REGISTERS)
         found = []
-        for i in range(len(rows)):
-            # Sizes alone rule out most pairs: the smaller set must hold t of the larger.
-            rest = np.flatnonzero((group != group[i]) & (100 * np.minimum(size, size[i]) >= threshold * np.maximum(size, size[i])))
-            rest = rest[rest > i] if not second.any() else rest[second[rest]] if not second[i] else rest[:0]
-            if not len(rest):
-                continue
-            above = (sketches[i] > sketches[rest]).sum(axis=1)
-            below = (sketches[i] < sketches[rest]).sum(axis=1)
-            rest = rest[likely_similarity(above, below, size[i], size[rest]) >= floor]
-            if not len(rest):
-                continue
+        for i, rest in likely_partners(rows, threshold):
             seen[codes[starts[i] : ends[i]]] = 1
             for j in rest:
                 if group[j] != group[i]:
@@ -196,10 +228,11 @@ def near_duplicates(
     Ids must be whole numbers; rows that share an id are one document for linking,
     and rows with a null id are returned but linked with nothing.
 
-    Equal sets are joined first and stand for one document from then on.  The
-    documents of a cluster are compared in blocks, so no task holds more than
-    two blocks.  A cluster of n similar but unequal texts takes about n * n / 2
-    sketch comparisons, spread over the blocks; it emits fewer links than rows.
+    Equal sets are joined first and stand for one document from then on.  Documents
+    that share a band first meet the one with the smallest id among them.  Where that
+    leaves a group in several parts, its sketches are compared in blocks, and texts
+    follow only for documents with a likely partner in another part.  No task holds
+    more than two blocks, and each emits fewer links than rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketched = sketch_documents(texts, shingle_words).checkpoint()
@@ -209,18 +242,22 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("first_id"))
     )
     is_first = (sketched["set_id"] == sets["set_id"]) & (F.col("doc_id") == F.col("first_id"))
-    firsts = sketched.join(sets, is_first, "left_semi").dropDuplicates(["doc_id"])
+    firsts = (
+        sketched.join(sets, is_first, "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "sketch").checkpoint()
+    )
     band = F.posexplode(
         F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * (2 * ROWS) + 1, F.lit(2 * ROWS))))
     )
-    keys = firsts.select("doc_id", band.alias("band", "key"))
+    keys = firsts.select("doc_id", "n_shingles", band.alias("band", "key"))
     meeting = keys.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub <> other")
-    candidates = keys.join(meeting, ["band", "key"]).where("doc_id <> hub").select("doc_id", "hub").distinct()
-    clusters = connected_components(candidates)
-    members = clusters.join(firsts.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
-    links = _compare_clusters(texts, members, shingle_words, threshold)
-    # Copies hang on the first document of their set; links join those documents.
+    met = keys.join(meeting.drop("other"), ["band", "key"]).checkpoint()
+
+    links = _compare(_with_first(met), firsts, texts, shingle_words, threshold)
     joined = connected_components(links)
+    more = _compare(_between_parts(met, joined), firsts, texts, shingle_words, threshold)
+    if not more.isEmpty():
+        joined = connected_components(links.unionByName(more))
+    # Copies hang on the first document of their set; links join those documents.
     return (
         sketched.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id"))
         .join(sets, "set_id", "left")
@@ -230,27 +267,61 @@ def near_duplicates(
     )
 
 
-def _compare_clusters(texts: DataFrame, members: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
-    """Links between different sets of one cluster, found by comparing every two of its blocks."""
-    fill = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = members.groupBy("component").agg(F.ceil(fill).cast("int").alias("blocks"))
+def _blocks() -> Column:
+    """Aggregate: how many blocks the documents of a group fill."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+
+
+def _block_of() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+
+
+def _with_first(met: DataFrame) -> DataFrame:
+    """Each document beside the first one of every group it is in; many documents are split into blocks."""
+    pairs = met.where("doc_id <> hub").select("doc_id", "n_shingles", "hub").distinct()
+    others = pairs.join(pairs.groupBy("hub").agg(_blocks()), "hub").select("doc_id", "hub", _block_of().alias("lo"), F.lit(1).alias("side"))
+    hubs = others.select(F.col("hub").alias("doc_id"), "hub", "lo", F.lit(0).alias("side")).distinct()
+    return others.unionByName(hubs).select(
+        "doc_id", F.col("doc_id").alias("part"), F.lit(NO_BAND).alias("band"), F.col("hub").alias("key"), "lo", F.col("lo").alias("hi"), "side"
+    )
+
+
+def _between_parts(met: DataFrame, joined: DataFrame) -> DataFrame:
+    """Every two blocks of each group whose documents aren't all linked yet.
+
+    A group of two is left out: its documents have met.
+    """
+    members = met.join(joined, F.col("doc_id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc_id"))
+    open_groups = (
+        members.groupBy("band", "key")
+        .agg(_blocks(), F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("n"))
+        .where("least <> most and n > 2")
+    )
     # Each block meets itself (lo = hi) and every other block once.
-    placed = (
-        members.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    return (
+        members.join(open_groups, ["band", "key"])
+        .withColumn("block", _block_of())
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.col("doc_id").alias("id"),
-            "component",
+            "doc_id",
+            "part",
+            "band",
+            "key",
             F.least("block", "other").alias("lo"),
             F.greatest("block", "other").alias("hi"),
             (F.col("block") > F.col("other")).cast("int").alias("side"),
         )
     )
+
+
+def _compare(placed: DataFrame, firsts: DataFrame, texts: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
+    """Links between documents placed in one block: sketches say which may be similar, their texts decide."""
+    rows = placed.join(firsts, "doc_id")
+    likely = rows.groupBy(*BLOCK).applyInPandas(rows_with_partners(threshold), rows.schema).checkpoint()
+    wanted = broadcast_if_small(likely.select("doc_id").distinct().checkpoint(), MAX_BROADCAST_ROWS)
     return (
-        placed.join(texts, F.col("id") == F.col("doc_id"))
-        .select("doc_id", "text", "side", "component", "lo", "hi")
-        .groupBy("component", "lo", "hi")
+        likely.join(texts.join(wanted, "doc_id", "left_semi"), "doc_id")
+        .groupBy(*BLOCK)
         .applyInPandas(block_links(threshold, shingle_words), "a long, b long")
         .checkpoint()
     )

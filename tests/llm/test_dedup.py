@@ -4,7 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
+from labtrail.llm import near_dedup
 from labtrail.llm.components import connected_components
 from labtrail.llm.exact_dedup import exact_duplicates
 from labtrail.llm.line_dedup import drop_repeated_lines
@@ -64,7 +66,9 @@ def test_rows_without_an_id_join_no_group_of_near_duplicates(docs):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (big, big, True), (big + 2, big, False)]
 
 
-def test_near_duplicates_equal_brute_force(docs):
+@pytest.mark.parametrize("size, threshold, block", [(5, 80, 1_500), (3, 85, 3)])
+def test_near_duplicates_equal_brute_force(docs, monkeypatch, size, threshold, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block)
     rng = random.Random(5)
     texts = []
     for base in range(12):
@@ -78,14 +82,14 @@ def test_near_duplicates_equal_brute_force(docs):
     sets = []
     for t in texts:
         w = (t or "").lower().split()
-        sets.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+        sets.append({tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set())
     component = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+            if a and b and 100 * len(a & b) >= threshold * len(a | b):
                 low, high = sorted((component[i], component[j]))
                 component = [low if c == high else c for c in component]
-    got = rows_of(near_duplicates(docs(list(enumerate(texts)))))
+    got = rows_of(near_duplicates(docs(list(enumerate(texts))), size, threshold))
     assert [got[i]["component_id"] for i in range(len(texts))] == component
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
