@@ -39,7 +39,7 @@ TOP = 65_534
 
 MAX_WORDS = 200_000
 
-# A block of a group holds about so many documents and shingles; a task compares two blocks.
+# A block of a group holds about so many documents and shingles; two blocks are compared at a time.
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 1_500_000
 # Ids of documents to compare that are sent to every executor: 8 bytes each.
@@ -47,6 +47,9 @@ MAX_BROADCAST_ROWS = 3_000_000
 # A group is a band with its registers' hash; a meeting with the group's first document has no band.
 NO_BAND = -1
 BLOCK = ["band", "key", "lo", "hi"]
+# Most blocks are tiny, so a call takes many: on average so many rows of sketches, or shingles of texts.
+CALL_ROWS = 5_000
+CALL_SHINGLES = 1_000_000
 
 _rng = np.random.default_rng(20_240_501)
 MULTIPLIERS = _rng.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,8 +98,10 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     """The SetSketch of a non-empty set."""
     least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 512):
-        part = shingles[start : start + 512, None] * MULTIPLIERS + OFFSETS
-        np.minimum(least, (part ^ (part >> np.uint64(32))).min(axis=0), out=least)
+        part = shingles[start : start + 512, None] * MULTIPLIERS
+        part += OFFSETS
+        part ^= part >> np.uint64(32)
+        np.minimum(least, part.min(axis=0), out=least)
     # The smallest of n uniform hashes, seen as the smallest of n exponential draws.
     draw = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64) / RATE
     return np.clip(np.floor(1 - np.log(draw) / np.log(BASE)), 0, TOP).astype(np.uint16)
@@ -136,6 +141,15 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     return with_null_ids(rows.mapInPandas(sketch, "doc_id long, no_id boolean, n_shingles long, set_id binary, sketch binary"))
 
 
+def split_blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of each block."""
+    rows = rows.sort_values(BLOCK)
+    keys = rows[BLOCK].to_numpy()
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(rows)]):
+        yield rows.iloc[start:end]
+
+
 def likely_partners(rows: pd.DataFrame, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of rows and of those partners that may be similar enough, by size and sketch.
 
@@ -166,28 +180,31 @@ def likely_partners(rows: pd.DataFrame, threshold: int) -> Iterator[tuple[int, n
 
 
 def rows_with_partners(threshold: int):
-    """A function for one or two blocks of a group that keeps the rows with a likely partner."""
+    """A function for whole blocks that keeps the rows with a likely partner in their block."""
 
     def keep(rows: pd.DataFrame) -> pd.DataFrame:
-        kept = np.zeros(len(rows), bool)
-        for i, rest in likely_partners(rows, threshold):
-            kept[i] = True
-            kept[rest] = True
-        return rows[kept]
+        kept = []
+        for block in split_blocks(rows):
+            found = np.zeros(len(block), bool)
+            for i, rest in likely_partners(block, threshold):
+                found[i] = True
+                found[rest] = True
+            kept.append(block.index[found])
+        return rows.loc[np.concatenate(kept)]
 
     return keep
 
 
 def block_links(threshold: int, shingle_words: int):
-    """A function for one or two blocks of a group that returns links between their documents.
+    """A function for whole blocks that returns links between the documents of each.
 
-    The links connect all parts that any chain of similar pairs inside the given
-    rows connects; redundant ones are left out, so there are fewer than rows.
+    The links connect all parts that any chain of similar pairs inside a block
+    connects; redundant ones are left out, so there are fewer than rows.
     """
 
     shingler = Shingler(shingle_words)
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
+    def links_of(rows: pd.DataFrame) -> list[tuple[int, int]]:
         sets = [shingler(t) for t in rows["text"]]
         size = np.array([len(s) for s in sets], np.int64)
         ids = rows["doc_id"].to_numpy()
@@ -206,6 +223,10 @@ def block_links(threshold: int, shingle_words: int):
                         found.append((ids[i], ids[j]))
                         group[group == group[j]] = group[i]
             seen[codes[starts[i] : ends[i]]] = 0
+        return found
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [link for block in split_blocks(rows) for link in links_of(block)]
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
     return links
@@ -231,8 +252,8 @@ def near_duplicates(
     Equal sets are joined first and stand for one document from then on.  Documents
     that share a band first meet the one with the smallest id among them.  Where that
     leaves a group in several parts, its sketches are compared in blocks, and texts
-    follow only for documents with a likely partner in another part.  No task holds
-    more than two blocks, and each emits fewer links than rows.
+    follow only for documents with a likely partner in another part.  Blocks are of
+    bounded size, and the comparison of two emits fewer links than rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketched = sketch_documents(texts, shingle_words).checkpoint()
@@ -314,14 +335,22 @@ def _between_parts(met: DataFrame, joined: DataFrame) -> DataFrame:
     )
 
 
+def _calls(rows: DataFrame, size: Column, each: int) -> Column:
+    """The grouping of ``rows`` for Python calls that take whole blocks, ``each`` of ``size`` on average."""
+    calls = (rows.agg(size).first()[0] or 0) // each + 1
+    return F.pmod(F.xxhash64(*BLOCK), F.lit(calls))
+
+
 def _compare(placed: DataFrame, firsts: DataFrame, texts: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
     """Links between documents placed in one block: sketches say which may be similar, their texts decide."""
+    placed = placed.checkpoint()
     rows = placed.join(firsts, "doc_id")
-    likely = rows.groupBy(*BLOCK).applyInPandas(rows_with_partners(threshold), rows.schema).checkpoint()
+    call = _calls(placed, F.count("*"), CALL_ROWS)
+    likely = rows.groupBy(call).applyInPandas(rows_with_partners(threshold), rows.schema).checkpoint()
     wanted = broadcast_if_small(likely.select("doc_id").distinct().checkpoint(), MAX_BROADCAST_ROWS)
     return (
         likely.join(texts.join(wanted, "doc_id", "left_semi"), "doc_id")
-        .groupBy(*BLOCK)
+        .groupBy(_calls(likely, F.sum("n_shingles"), CALL_SHINGLES))
         .applyInPandas(block_links(threshold, shingle_words), "a long, b long")
         .checkpoint()
     )
