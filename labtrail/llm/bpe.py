@@ -57,11 +57,9 @@ class PartEncoder:
     def encode_part(self, part: str) -> bytes:
         raise NotImplementedError
 
-    def look_up(self, key: str, part: str) -> bytes:
-        found = self.encode_part(part)
-        if len(key) <= 64 and len(self.known) < MAX_CACHED:
-            self.known[key] = found
-        return found
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Encode each part on its own; subclasses may have a faster way for many."""
+        return list(map(self.encode_part, parts))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -82,10 +80,11 @@ class PartEncoder:
             first, *parts = text.replace("\n", " \n").split(" ")
         out = list(map(self.known.get, parts))
         if None in out:
-            for k, found in enumerate(out):
-                if found is None:
-                    part = parts[k]
-                    out[k] = self.known.get(part) or self.look_up(part, part if part[0] == "\n" else " " + part)
+            new = list({p for p, found in zip(parts, out) if found is None})
+            coded = dict(zip(new, self.encode_parts([p if p[0] == "\n" else " " + p for p in new])))
+            out = [coded[p] if found is None else found for p, found in zip(parts, out)]
+            if len(self.known) < MAX_CACHED:
+                self.known.update((p, found) for p, found in coded.items() if len(p) <= 64)
         return self.encode_part(first) + b"".join(out)
 
 

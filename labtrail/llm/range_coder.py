@@ -21,11 +21,12 @@ TABLE_1, TABLE_2 = 2048, 4096
 RATE = 4  # an estimate moves by 1/16 of its error
 LOWEST, HIGHEST = 64, 64_000
 NO_ID = (1 << ID_BITS) - 1
-# Places for the ids that are counted in a block, in GROUPS groups of GROUPS; ids that share one push each other out.
-GROUPS = 64
-SLOTS = GROUPS * GROUPS
+# Places for the ids that are counted in a block; ids that share one push each other out.
+FANOUT_BITS, LEVELS = 4, 3
+FANOUT, SLOTS = 1 << FANOUT_BITS, 1 << FANOUT_BITS * LEVELS
+COUNT_BITS = 13  # a place holds an id and, in its lower bits, the count
 # Row k is 1 behind place k.
-BEHIND = np.triu(np.ones((GROUPS, GROUPS), np.int16), 1)
+BEHIND = np.triu(np.ones((FANOUT, FANOUT), np.int16), 1)
 
 
 def id_distribution(vocabulary: int) -> np.ndarray:
@@ -42,8 +43,8 @@ class Model:
     """The predictions of all blocks; ``mix`` and ``learn`` take the first ``k`` blocks."""
 
     def __init__(self, blocks: int):
-        self.table_1 = np.full(blocks * TABLE_1, NO_ID << 2, np.int64)
-        self.table_2 = np.full(blocks * TABLE_2, NO_ID << 2, np.int64)
+        self.table_1 = np.full(blocks * TABLE_1, NO_ID << 2, np.int32)
+        self.table_2 = np.full(blocks * TABLE_2, NO_ID << 2, np.int32)
         # How likely each prediction is right, by how often it was confirmed.
         self.right_1, self.right_2 = (np.tile(np.array([6_000, 20_000, 35_000, 48_000]), blocks) for _ in range(2))
         self.row = np.arange(blocks)
@@ -52,8 +53,8 @@ class Model:
     def mix(self, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The two predicted ids and their shares of 2**16."""
         row, last, before = self.row[:k], self.last[:k], self.before[:k]
-        self.at_1 = row * TABLE_1 + (last * 40_503 >> 5) % TABLE_1
-        self.at_2 = row * TABLE_2 + (last * 40_503 + before * 60_493 >> 4) % TABLE_2
+        self.at_1 = row * TABLE_1 + (last * 40_503 >> 5 & TABLE_1 - 1)
+        self.at_2 = row * TABLE_2 + (last * 40_503 + before * 60_493 >> 4 & TABLE_2 - 1)
         self.found_1, self.found_2 = self.table_1[self.at_1], self.table_2[self.at_2]
         self.sure_1, self.sure_2 = row * 4 + (self.found_1 & 3), row * 4 + (self.found_2 & 3)
         share_2 = self.right_2[self.sure_2]
@@ -68,7 +69,7 @@ class Model:
             hit = found >> 2 == ids
             table[at] = np.where(hit, found + ((found & 3) < 3), ids << 2)
             now = right[sure]
-            right[sure] = np.clip(now + ((hit << MIX_BITS) - now >> RATE), LOWEST, HIGHEST)
+            right[sure] = np.minimum(np.maximum(now + ((hit << MIX_BITS) - now >> RATE), LOWEST), HIGHEST)
         self.before[:k] = self.last[:k]
         self.last[:k] = ids
 
@@ -76,15 +77,13 @@ class Model:
 class Counts:
     """How often each id was coded at order 0 so far, for all blocks; a new id gets the weight of those seen.
 
-    ``groups`` and ``places`` hold running sums, over the groups and over the places of
-    each group, so a share is found by one look at each, and a sum by one comparison with each.
+    ``levels`` hold running sums in a tree of ``FANOUT`` branches, the places last: an id's
+    start is the sum of one number of each level, and a value is found by one comparison with each.
     """
 
     def __init__(self, blocks: int):
-        self.owner = np.full((blocks, SLOTS), -1, np.int32)
-        self.count = np.zeros((blocks, SLOTS), np.int16)
-        self.groups = np.zeros((blocks, GROUPS), np.int16)
-        self.places = np.zeros((blocks * GROUPS, GROUPS), np.int16)
+        self.places = np.full(blocks * SLOTS, NO_ID >> 1 << COUNT_BITS, np.uint32)
+        self.levels = [np.zeros((blocks * FANOUT**level, FANOUT), np.int16) for level in range(LEVELS)]
         self.seen, self.kinds = np.zeros(blocks, np.int64), np.ones(blocks, np.int64)
 
     def total(self, rows: np.ndarray) -> np.ndarray:
@@ -92,30 +91,37 @@ class Counts:
 
     def find(self, rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which ids are known, and the start and share of each in ``total``."""
-        slot = ids % SLOTS
-        known = self.owner[rows, slot] == ids
-        group, place = slot // GROUPS, slot % GROUPS
-        start = self.groups[rows, group] + self.places[rows * GROUPS + group, place]
-        return known, np.where(known, start, self.seen[rows]), np.where(known, self.count[rows, slot], self.kinds[rows])
-
-    def look_up(self, rows: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """The ids whose shares hold ``value``; NO_ID for new ones."""
-        new = value >= self.seen[rows]
-        value = value.astype(np.int16)
-        group = np.count_nonzero(self.groups[rows] <= value[:, None], axis=1) - 1
-        value -= self.groups[rows, group]
-        place = np.count_nonzero(self.places[rows * GROUPS + group] <= value[:, None], axis=1) - 1
-        return np.where(new, NO_ID, self.owner[rows, group * GROUPS + place])
+        at = rows * SLOTS + (ids & SLOTS - 1)
+        place = self.places[at].astype(np.int64)
+        known = place >> COUNT_BITS == ids
+        start = np.zeros(len(rows), np.int64)
+        for level in reversed(self.levels):
+            start += level.reshape(-1)[at]
+            at >>= FANOUT_BITS
+        return known, np.where(known, start, self.seen[rows]), np.where(known, place & (1 << COUNT_BITS) - 1, self.kinds[rows])
+
+    def look_up(self, rows: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose shares hold ``value``, NO_ID for new ones, and the start and share of each."""
+        seen = self.seen[rows]
+        new = value >= seen
+        left, at = value.astype(np.int16), rows
+        for level in self.levels:
+            behind = level.take(at, axis=0) <= left[:, None]
+            at = (at << FANOUT_BITS) + np.bitwise_count(np.packbits(behind).view(np.uint16)) - 1
+            left -= level.reshape(-1)[at]
+        place = self.places[at].astype(np.int64)
+        share = np.where(new, self.kinds[rows], place & (1 << COUNT_BITS) - 1)
+        return np.where(new, NO_ID, place >> COUNT_BITS), np.where(new, seen, value - left), share
 
     def add(self, rows: np.ndarray, ids: np.ndarray) -> None:
-        slot = ids % SLOTS
-        self.kinds[rows] += self.owner[rows, slot] != ids
-        self.owner[rows, slot] = ids
-        self.count[rows, slot] += 1
+        at = rows * SLOTS + (ids & SLOTS - 1)
+        place = self.places[at].astype(np.int64)
+        self.kinds[rows] += place >> COUNT_BITS != ids
+        self.places[at] = (ids << COUNT_BITS) + (place & (1 << COUNT_BITS) - 1) + 1
         self.seen[rows] += 1
-        group, place = slot // GROUPS, slot % GROUPS
-        self.groups[rows] += BEHIND[group]
-        self.places[rows * GROUPS + group] += BEHIND[place]
+        for level in reversed(self.levels):
+            branch, at = at & FANOUT - 1, at >> FANOUT_BITS
+            level[at] = level.take(at, axis=0) + BEHIND.take(branch, axis=0)
 
 
 def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[bytes]:
@@ -123,7 +129,9 @@ def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[by
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     length = np.array([len(blocks[i]) for i in order])
     steps, count = int(length.max(initial=0)), len(blocks)
-    ids = np.zeros((steps, count), np.int64)
+    if steps >> COUNT_BITS:
+        raise ValueError(f"a block may have {(1 << COUNT_BITS) - 1} ids at most")
+    ids = np.zeros((steps, count), np.int32)
     for k, i in enumerate(order):
         ids[: length[k], k] = blocks[i]
     active = np.searchsorted(-length, -np.arange(steps), "left")  # blocks longer than each step
@@ -132,22 +140,22 @@ def encode_blocks(blocks: list[np.ndarray], distribution: np.ndarray) -> list[by
     words, used = np.zeros((count, 3 * steps + 8), np.uint16), np.zeros(count, np.int64)
 
     def narrow(rows, start, share, unit):
-        low[rows] += start.astype(U) * unit
-        width[rows] = share.astype(U) * unit
+        a, w = low[rows] + start.astype(U) * unit, share.astype(U) * unit
+        low[rows], width[rows] = a, w
         while len(rows):
-            a, w = low[rows], width[rows]
             settled = (a ^ (a + w)) < SETTLED
-            out = settled | (w < SMALL)
+            out = np.flatnonzero(settled | (w < SMALL))
             rows, a, w, settled = rows[out], a[out], w[out], settled[out]
             if len(rows):
                 w = np.where(settled, w, (~a + U(1)) & (SMALL - U(1)))
                 words[rows, used[rows]] = a >> U(48)
                 used[rows] += 1
-                low[rows], width[rows] = a << U(16), w << U(16)
+                a, w = a << U(16), w << U(16)
+                low[rows], width[rows] = a, w
 
     for step in range(steps):
         k = int(active[step])
-        now = ids[step, :k]
+        now = ids[step, :k].astype(np.int64)
         id_1, id_2, share_1, share_2 = model.mix(k)
         is_2 = now == id_2
         is_1 = (now == id_1) & ~is_2
@@ -176,7 +184,7 @@ def decode_blocks(coded: list[bytes], lengths: list[int], distribution: np.ndarr
     order = sorted(range(len(coded)), key=lambda i: -lengths[i])
     length = np.array([lengths[i] for i in order])
     steps, count = int(length.max(initial=0)), len(coded)
-    words = np.zeros((count, max(map(len, coded), default=0) // 2 + 8), U)
+    words = np.zeros((count, max(map(len, coded), default=0) // 2 + 8), np.uint16)
     for k, i in enumerate(order):
         words[k, : len(coded[i]) // 2] = np.frombuffer(coded[i], "<u2")
     active = np.searchsorted(-length, -np.arange(steps), "left")
@@ -185,21 +193,21 @@ def decode_blocks(coded: list[bytes], lengths: list[int], distribution: np.ndarr
     code, used = np.zeros(count, U), np.full(count, 4)
     for k in range(4):
         code = code << U(16) | words[:, k]
-    ids = np.zeros((steps, count), np.int64)
+    ids = np.zeros((steps, count), np.int32)
 
     def narrow(rows, start, share, unit):
-        low[rows] += start.astype(U) * unit
-        width[rows] = share.astype(U) * unit
+        a, w = low[rows] + start.astype(U) * unit, share.astype(U) * unit
+        low[rows], width[rows] = a, w
         while len(rows):
-            a, w = low[rows], width[rows]
             settled = (a ^ (a + w)) < SETTLED
-            out = settled | (w < SMALL)
+            out = np.flatnonzero(settled | (w < SMALL))
             rows, a, w, settled = rows[out], a[out], w[out], settled[out]
             if len(rows):
                 w = np.where(settled, w, (~a + U(1)) & (SMALL - U(1)))
                 code[rows] = code[rows] << U(16) | words[rows, used[rows]]
                 used[rows] += 1
-                low[rows], width[rows] = a << U(16), w << U(16)
+                a, w = a << U(16), w << U(16)
+                low[rows], width[rows] = a, w
 
     for step in range(steps):
         k = int(active[step])
@@ -213,8 +221,7 @@ def decode_blocks(coded: list[bytes], lengths: list[int], distribution: np.ndarr
         now = np.where(is_2, id_2, id_1)
         other = np.flatnonzero(~(is_1 | is_2))
         unit = width[other] // counts.total(other).astype(U)
-        found = counts.look_up(other, ((code[other] - low[other]) // unit).astype(np.int64))
-        _, start, share = counts.find(other, found)
+        found, start, share = counts.look_up(other, ((code[other] - low[other]) // unit).astype(np.int64))
         narrow(other, start, share, unit)
         new = other[found == NO_ID]
         value = (code[new] - low[new]) // (width[new] >> U(ID_BITS))

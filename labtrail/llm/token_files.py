@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 END_ID = 0
 BLOCK_IDS = 4096
 # Blocks that are coded side by side.
-LANES = 1024
+LANES = 2048
 
 # entries: one per document or part of one: its number and start in the file, its id (or none), part, parts and ids.
 ENTRY = "doc_no long, start long, doc_id long, no_id boolean, part int, parts int, n int"
@@ -40,9 +41,39 @@ class LibraryEncoder(PartEncoder):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         super().__init__({t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()})
+        # Byte-level vocabularies write a space as Ġ and a line break as Ċ.
+        self.opens_part = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_part[[i for token, i in self.tokenizer.get_vocab().items() if token[:1] in ("Ġ", "Ċ")]] = True
+
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode_part(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.ids_of(part).tobytes()
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Encode the parts as one text and cut its ids where a space or line break opens the next part.
+
+        Parts with more spaces or line breaks are encoded one by one, and so are all if
+        the cuts don't fit the parts.
+        """
+        single = [p for p in parts if " " not in p[1:] and "\n" not in p[1:]]
+        text = "".join(single)
+        if len(single) < 2 or any(token in text for token in self.added):
+            return super().encode_parts(parts)
+        ids = self.ids_of(text)
+        cuts = (4 * np.flatnonzero(self.opens_part[ids])).tolist()
+        if len(cuts) != len(single):
+            return super().encode_parts(parts)
+        data = ids.tobytes()
+        found = dict(zip(single, (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)]))))
+        return [found.get(p) or self.encode_part(p) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> LibraryEncoder:
+    """The vocabulary's encoder; a Python worker keeps it, with the parts it knows, from task to task."""
+    return LibraryEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -55,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     vocabulary = read_vocabulary(docs, tokenizer_path)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = LibraryEncoder(vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         size = encoder.tokenizer.get_vocab_size()
         distribution = id_distribution(size)
         file = TaskContext.get().partitionId()

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from labtrail.llm.bpe import BytePairCodec, decode_texts, encode_texts
 from labtrail.llm.chat import format_conversations, read_turns, trained_text
 from labtrail.llm.range_coder import decode_blocks, encode_blocks, id_distribution
-from labtrail.llm.token_files import read_token_files, write_token_files
+from labtrail.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 
 BITS = ["a", "b", " ", "  ", "\n", "\t", "\r\n", "'s", "'", "é", "日本", "1", "23", "!", "...", "　", "\x1c", "\x00", "😀", "<|endoftext|>", "the", " the"]
 
@@ -56,6 +56,20 @@ def test_encoding_equals_the_library(vocabulary):
         assert codec.decode(coded) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_parts_encoded_together_equal_the_whole_text(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    calls = []
+    ids_of = encoder.ids_of
+    encoder.ids_of = lambda text: calls.append(text) or ids_of(text)
+    library = Tokenizer.from_file(vocabulary)
+    plain = " ".join(f"w{i * i}x,\ny{i}\tz" for i in range(500))
+    assert np.frombuffer(encoder.encode(plain), "<u4").tolist() == library.encode(plain, add_special_tokens=False).ids
+    assert len(calls) == 2  # the first part, and all others together
+    for text in [*odd_texts(4_000), *(" ".join(odd_texts(40)[k:]) for k in range(30))]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_texts_survive_encoding(docs, vocabulary):
     texts = dict(enumerate(odd_texts(50))) | {50: None}
     got = {r["doc_id"]: r["text"] for r in decode_texts(encode_texts(docs(list(texts.items())), vocabulary), vocabulary).collect()}
@@ -72,6 +86,13 @@ def test_blocks_survive_coding():
     assert len(coded[4]) < 400 and len(coded[5]) < 1_500  # repetition is learned
 
 
+def test_coded_blocks_keep_their_format():
+    # Token files that exist already must stay readable. The ids are made up.
+    blocks = [np.arange(n) ** 2 * 7 % m for n, m in ((4_096, 49_999), (4_000, 613), (900, 8_192), (1, 5), (0, 1))]
+    coded = encode_blocks(blocks, id_distribution(50_000))
+    assert [zlib.crc32(c) for c in coded] == [2184846171, 108525164, 2155658632, 1396864188, 1696784233]
+
+
 def test_blocks_are_smaller_than_a_general_compressor_makes_them(docs, vocabulary):
     # Made-up text with a language's uneven word frequencies.
     rng = np.random.default_rng(6)
