@@ -24,8 +24,6 @@ from labtrail.llm.text import id_columns, text_or_empty, with_null_ids
 # characters with at most one space before them, then white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# White space that is not a single character between two others.
-IRREGULAR = re.compile(r"\s\s|^\s|\s$|^$")
 # Parts and pieces of text whose ids are remembered, each.  The first ones met are
 # kept: frequent ones are among them.
 MAX_CACHED = 150_000
@@ -48,6 +46,10 @@ class PartEncoder:
     ``added`` maps the strings of added tokens to their encoded ids.
     """
 
+    # Parts remembered beyond ``MAX_CACHED``.  They are forgotten together when there are
+    # so many, so that rare words of neighbouring texts are encoded once.
+    max_recent = 0
+
     def __init__(self, added: dict[str, int]):
         self.added = {token: i.to_bytes(4, "little") for token, i in added.items()}
         found = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
@@ -72,18 +74,22 @@ class PartEncoder:
 
         Parts met before are looked up.  Their keys leave out that space.
         """
-        if IRREGULAR.search(text):
+        if len(" ".join(text.split())) == len(text):
+            # All white space is single characters between two others. A line break is a piece of its own
+            # and starts a part, too.
+            first, *parts = text.replace("\n", " \n").split(" ")
+        else:
             first, *rest = re.split(r"(?= \S)", text)
             parts = [p[1:] for p in rest]
-        else:
-            # A single line break is a piece of its own and starts a part, too.
-            first, *parts = text.replace("\n", " \n").split(" ")
         out = list(map(self.known.get, parts))
         if None in out:
             new = list({p for p, found in zip(parts, out) if found is None})
             coded = dict(zip(new, self.encode_parts([p if p[0] == "\n" else " " + p for p in new])))
             out = [coded[p] if found is None else found for p, found in zip(parts, out)]
-            if len(self.known) < MAX_CACHED:
+            if len(self.known) >= MAX_CACHED + self.max_recent:
+                while len(self.known) > MAX_CACHED:
+                    self.known.popitem()  # the part met last
+            if len(self.known) < MAX_CACHED + self.max_recent:
                 self.known.update((p, found) for p, found in coded.items() if len(p) <= 64)
         return self.encode_part(first) + b"".join(out)
 

@@ -34,6 +34,8 @@ BLOCKS = f"file int, vocabulary int, entries array<struct<{ENTRY.replace(' ', ':
 class LibraryEncoder(PartEncoder):
     """Encodes parts of texts with the ``tokenizers`` library."""
 
+    max_recent = 100_000
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
@@ -54,20 +56,22 @@ class LibraryEncoder(PartEncoder):
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         """Encode the parts as one text and cut its ids where a space or line break opens the next part.
 
-        Parts with more spaces or line breaks are encoded one by one, and so are all if
-        the cuts don't fit the parts.
+        Every part starts with a space or line break.  Parts with more of them are encoded
+        one by one, and so are all if the cuts don't fit the parts.
         """
-        single = [p for p in parts if " " not in p[1:] and "\n" not in p[1:]]
-        text = "".join(single)
-        if len(single) < 2 or any(token in text for token in self.added):
+        text = "".join(parts)
+        if len(parts) < 2 or any(token in text for token in self.added):
             return super().encode_parts(parts)
+        if text.count(" ") + text.count("\n") > len(parts):
+            single = [p for p in parts if " " not in p[1:] and "\n" not in p[1:]]
+            found = dict(zip(single, self.encode_parts(single)))
+            return [found.get(p) or self.encode_part(p) for p in parts]
         ids = self.ids_of(text)
         cuts = (4 * np.flatnonzero(self.opens_part[ids])).tolist()
-        if len(cuts) != len(single):
+        if len(cuts) != len(parts):
             return super().encode_parts(parts)
         data = ids.tobytes()
-        found = dict(zip(single, (data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)]))))
-        return [found.get(p) or self.encode_part(p) for p in parts]
+        return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
 
 
 @lru_cache(maxsize=1)

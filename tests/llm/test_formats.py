@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from labtrail.llm import bpe
 from labtrail.llm.bpe import BytePairCodec, decode_texts, encode_texts
 from labtrail.llm.chat import format_conversations, read_turns, trained_text
 from labtrail.llm.range_coder import decode_blocks, encode_blocks, id_distribution
@@ -70,6 +71,22 @@ def test_parts_encoded_together_equal_the_whole_text(vocabulary):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_rare_parts_of_neighbouring_texts_are_encoded_once(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_CACHED", 3)
+    monkeypatch.setattr(LibraryEncoder, "max_recent", 4)
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    encoded = []
+    encode_parts = encoder.encode_parts
+    encoder.encode_parts = lambda parts: encoded.extend(parts) or encode_parts(parts)
+    library = Tokenizer.from_file(vocabulary)
+    long = "x" * 65
+    for text in ("a b c d", "a e f", "a f e d", f"a {long}", f"a {long}", "a g h i", "a j", "a b c d e"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    # Eight known parts are too many: the first three stay, and long ones are never kept.
+    assert sorted(encoded) == sorted([" b", " c", " d", " e", " f", f" {long}", f" {long}", " g", " h", " i", " j", " e"])
+
+
 def test_texts_survive_encoding(docs, vocabulary):
     texts = dict(enumerate(odd_texts(50))) | {50: None}
     got = {r["doc_id"]: r["text"] for r in decode_texts(encode_texts(docs(list(texts.items())), vocabulary), vocabulary).collect()}
